@@ -45,6 +45,7 @@ def merge(
     insert_when: Column | None = None,
     insert: Mapping[str, Column] | None = None,
     source_max_rows: int = DEFAULT_BROADCAST_ROWS,
+    check_unique: bool = True,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on key column ``on``; returns the merged target.
 
@@ -56,7 +57,8 @@ def merge(
       with the values of ``insert`` (default: same-named source columns, null elsewhere).
     - Unmatched target rows stay unchanged. Null keys never match.
 
-    Raises ``AmbiguousMergeError`` when several source rows match one target row.
+    Raises ``AmbiguousMergeError`` when several source rows match one target row; callers
+    whose source is unique by key by construction may skip the check (``check_unique``).
 
     Plan: when the source provably holds at most ``source_max_rows`` rows it is broadcast
     and the target is never shuffled: a left join applies updates and deletes, and the
@@ -71,11 +73,10 @@ def merge(
     inserted = F.coalesce(insert_when, F.lit(False)) if insert_when is not None else F.lit(True)
 
     keyed = source.where(F.col(on).isNotNull())
-    clash = (
-        keyed.groupBy(on).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").join(target.select(on), on, "left_semi")
-    )
-    if clash.limit(1).count() > 0:
-        raise AmbiguousMergeError(f"several source rows match one target row on {on!r}")
+    if check_unique:
+        dup = keyed.groupBy(on).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        if dup.join(target.select(on), on, "left_semi").limit(1).count() > 0:
+            raise AmbiguousMergeError(f"several source rows match one target row on {on!r}")
 
     t = target.withColumn("_t", F.lit(True)).alias("t")
     s = source.withColumn("_s", F.lit(True)).alias("s")

@@ -88,13 +88,19 @@ def prior_departments(changes: DataFrame, staff: DataFrame) -> DataFrame:
     )
 
 
-def apply_batch(target: DataFrame, batch_changes: DataFrame) -> DataFrame:
-    """One merge of a batch of changes into the register (staff columns plus updated_at).
+def batch_winners(changes: DataFrame) -> DataFrame:
+    """The winning change per (batch_id, staff_id): latest changed_at, ties to the higher
+    change_id. Late rows compete only inside their own batch."""
+    keyed = changes.where(F.col("staff_id").isNotNull())
+    return latest_per_key(keyed, ["batch_id", "staff_id"], CHANGE_ORDER)
 
-    Per staff_id the latest change of the batch wins. A winning ``gone`` change deletes,
-    any other updates name, department and age (updated_at = changed_at) or inserts.
+
+def apply_batch(target: DataFrame, winners: DataFrame) -> DataFrame:
+    """One merge of a batch's winning changes (one per staff_id) into the register.
+
+    A winning ``gone`` change deletes, any other updates name, department and age
+    (updated_at = changed_at) or inserts a new row.
     """
-    winners = latest_changes(batch_changes)
     upd = {
         "name": F.col("s.name"),
         "department": F.col("s.department"),
@@ -110,6 +116,7 @@ def apply_batch(target: DataFrame, batch_changes: DataFrame) -> DataFrame:
         delete_when=F.col("s.gone"),
         insert_when=~F.col("s.gone"),
         insert=ins,
+        check_unique=False,
     )
 
 

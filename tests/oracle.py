@@ -20,8 +20,12 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    import decimal
+
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
