@@ -16,6 +16,19 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than there are cores.
+
+    A table stored as a few large row groups scans in a few tasks; CPU-heavy work after it
+    (parsing, tokenizing) would then run on a few cores. Large inputs already split into
+    many partitions and are returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate data.
 
