@@ -15,13 +15,49 @@ class UnsafeOverwriteError(ValueError):
 def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
     """Text files as a table of lines, column ``value``.
 
-    Lines end at a line feed; a carriage return just before it is dropped as well (the
-    text source's default line handling). ``with_file`` adds the source file path as ``file``.
+    Lines end at a line feed only; one carriage return just before it is dropped as well.
+    Every other character, lone carriage returns included, is kept. ``with_file`` adds the
+    source file's path as ``file``.
     """
-    df = spark.read.text(path)
+    df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    value = F.regexp_replace("value", r"\r\z", "").alias("value")
     if with_file:
-        df = df.select("value", F.col("_metadata.file_path").alias("file"))
-    return df
+        return df.select(value, F.col("_metadata.file_path").alias("file"))
+    return df.select(value)
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files below ``path`` with their 1-based position in their file.
+
+    Returns (file, line_no, value). The text source splits large files into blocks that
+    separate tasks read; a line's number is the number of lines in the earlier blocks of
+    its file plus its rank inside its own block. Ranking happens per block, whose size is
+    bounded by ``spark.sql.files.maxPartitionBytes``, and only a count per block moves
+    between tasks, so a file of any size is numbered without gathering it in one task.
+    """
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+        F.regexp_replace("value", r"\r\z", "").alias("value"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    from pyspark.sql import Window
+
+    in_block = raw.withColumn("_r", F.row_number().over(Window.partitionBy("file", "block").orderBy("_pos")))
+    sizes = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select(
+        "file",
+        "block",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_before"),
+    )
+    return in_block.join(before, ["file", "block"]).select(
+        "file", (F.col("_before") + F.col("_r")).cast("bigint").alias("line_no"), "value"
+    )
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
