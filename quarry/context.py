@@ -81,9 +81,12 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def reads_from(df: DataFrame, spark: SparkSession, path: str) -> bool:
-    """Whether any input file of ``df`` lies at or below ``path``."""
+    """Whether any input file of ``df`` lies at or below ``path``.
+
+    Both sides are qualified by the file system, so ``file:///x`` and ``file:/x`` compare equal.
+    """
     target = qualified(spark, path) + "/"
     for f in df.inputFiles():
-        if (f.rstrip("/") + "/").startswith(target) or f.startswith(target):
+        if (qualified(spark, f) + "/").startswith(target):
             return True
     return False
