@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.context import bounded_broadcast, load
+from quarry.context import bounded_broadcast, load, spread
 from quarry.functions import text as T
 from quarry.operators.relational import average_by, count_by, top_k, top_k_per_group
 
@@ -50,6 +50,11 @@ def text_lines(docs: DataFrame, col: str = "text", keep: tuple[str, ...] = ()) -
     return docs.select(*keep, F.explode(T.physical_lines(col)).alias("value"))
 
 
+def book_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book lines, spread over all cores for tokenizing (see ``quarry.context.spread``)."""
+    return spread(load(spark, data_dir, "book_lines"))
+
+
 def book_langs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(book_id, lang) of every book, broadcast when its size is bounded."""
     return bounded_broadcast(load(spark, data_dir, "books").select("book_id", "lang"))
@@ -62,13 +67,13 @@ def book_langs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of the whole book corpus."""
-    lines = load(spark, data_dir, "book_lines").select("value")
+    lines = book_lines(spark, data_dir).select("value")
     return top_words(lines, "value", 10)
 
 
 def corpus_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word ranking over the documents corpus; texts are cut into lines first."""
-    lines = text_lines(load(spark, data_dir, "documents"), "text")
+    lines = text_lines(spread(load(spark, data_dir, "documents").select("text")), "text")
     return top_words(lines, "value", 10)
 
 
@@ -153,13 +158,13 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequency_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of every book."""
-    counts = word_counts_by(load(spark, data_dir, "book_lines"), "book_id")
+    counts = word_counts_by(book_lines(spark, data_dir), "book_id")
     return ranked_words(counts, "book_id", 10)
 
 
 def book_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word occurrences and distinct words per book; books without words give zeros."""
-    counts = word_counts_by(load(spark, data_dir, "book_lines"), "book_id")
+    counts = word_counts_by(book_lines(spark, data_dir), "book_id")
     per_book = counts.groupBy("book_id").agg(
         F.sum("count").alias("words"), F.count(F.lit(1)).alias("distinct_words")
     )
@@ -173,13 +178,17 @@ def book_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every word: books that use it and its total occurrences."""
-    counts = word_counts_by(load(spark, data_dir, "book_lines"), "book_id")
+    counts = word_counts_by(book_lines(spark, data_dir), "book_id")
     return counts.groupBy("word").agg(F.count(F.lit(1)).alias("books"), F.sum("count").alias("occurrences"))
 
 
 def tfidf_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five words of each book with the highest term frequency times inverse document frequency."""
-    counts = word_counts_by(load(spark, data_dir, "book_lines"), "book_id")
+    """The five words of each book with the highest term frequency times inverse document frequency.
+
+    The (book, word, count) table feeds four branches, so it is computed once and
+    checkpointed to the shared folder.
+    """
+    counts = word_counts_by(book_lines(spark, data_dir), "book_id").checkpoint(eager=True)
     book_totals = counts.groupBy("book_id").agg(F.sum("count").alias("book_words"))
     doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_books = book_totals.select(F.count(F.lit(1))).scalar()
@@ -200,7 +209,7 @@ def tfidf_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bigram_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent pairs of neighbouring words within a line."""
-    bl = load(spark, data_dir, "book_lines").select(T.line_words("value").alias("w"))
+    bl = book_lines(spark, data_dir).select(T.line_words("value").alias("w"))
     pairs = bl.select(
         F.explode(
             F.expr(
@@ -215,7 +224,7 @@ def bigram_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def words_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of every book language (null language is one group)."""
-    per_book = word_counts_by(load(spark, data_dir, "book_lines"), "book_id")
+    per_book = word_counts_by(book_lines(spark, data_dir), "book_id")
     per_lang = (
         per_book.join(book_langs(spark, data_dir), "book_id", "left")
         .groupBy("lang", "word")
@@ -226,7 +235,7 @@ def words_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per book language, from a HyperLogLog++ sketch per group."""
-    bl = load(spark, data_dir, "book_lines").select("book_id", "value")
+    bl = book_lines(spark, data_dir).select("book_id", "value")
     w = words(bl, "value", keep=("book_id",)).join(book_langs(spark, data_dir), "book_id", "left")
     return w.groupBy("lang").agg(
         F.approx_count_distinct("word", rsd=0.005).cast("double").alias("distinct_words_estimate")
@@ -239,7 +248,7 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     Word counts come from a partial aggregate, so the counts reported are exact; the total
     is a scalar subquery over the same counts.
     """
-    counts = count_by(words(load(spark, data_dir, "book_lines"), "value"), "word")
+    counts = count_by(words(book_lines(spark, data_dir), "value"), "word")
     total = counts.select(F.sum("count")).scalar()
     return counts.where(F.col("count") >= total * F.lit(0.001)).select(
         "word", F.col("count").cast("double").alias("estimated_count")
