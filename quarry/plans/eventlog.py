@@ -9,13 +9,14 @@ pre-combined on every executor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.context import load, scratch_dir, spread
 from quarry.functions import eventlog as EL
 from quarry.operators.graph import longest_paths
 from quarry.operators.relational import top_k
+from quarry.operators.sequence import running_sum
 from quarry.sources.files import write_parquet
 
 STAGE_KEY = ["app_id", "stage_id", "stage_attempt_id"]
@@ -206,7 +207,9 @@ def eventlog_max_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A task runs over [launch, finish). Launches count +1 and finishes -1; the changes are
     first summed per (application, instant), so the running count at an instant is the
-    cumulative sum of those net changes in time order.
+    cumulative sum of those net changes in time order. The cumulative sum is taken over
+    range partitions of (application, instant), so a long-running application's instants
+    are summed by several tasks.
     """
     tasks = _task_ends(spark, data_dir).where(
         F.col("launch_ms").isNotNull() & F.col("finish_ms").isNotNull()
@@ -221,8 +224,7 @@ def eventlog_max_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("s"),
     ).select("app_id", F.col("s.t").alias("t"), F.col("s.d").alias("d"))
     net = steps.groupBy("app_id", "t").agg(F.sum("d").alias("d"))
-    w = Window.partitionBy("app_id").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    running = net.withColumn("running", F.sum("d").over(w))
+    running = running_sum(net, ["app_id"], ["t"], "d", "running")
     return running.groupBy("app_id").agg(
         F.max("running").cast("bigint").alias("max_running"),
         F.min_by("t", F.struct(-F.col("running"), F.col("t"))).alias("first_peak_ms"),

@@ -8,13 +8,14 @@ free text and are always compared exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.context import bounded_broadcast, load, scratch_dir, shared_root
 from quarry.operators.changes import delete_where, merge, update_where
 from quarry.operators.graph import resolve_roots
 from quarry.operators.relational import latest_per_key, surplus_copies, union_all
+from quarry.operators.sequence import with_neighbors
 from quarry.sources.files import write_parquet
 
 STAFF_CORE = ["staff_id", "name", "department", "age"]
@@ -50,18 +51,21 @@ def quarantined_changes(changes: DataFrame) -> DataFrame:
 
 
 def change_history(changes: DataFrame) -> DataFrame:
-    """One validity period per change of every staff member (type-2 history)."""
-    w = Window.partitionBy("staff_id").orderBy(*CHANGE_ORDER)
-    v = valid_changes(changes)
+    """One validity period per change of every staff member (type-2 history).
+
+    The next change of the same staff member comes from ``with_neighbors``, which keeps a
+    staff member with very many changes spread over several tasks.
+    """
+    v = with_neighbors(valid_changes(changes), ["staff_id"], CHANGE_ORDER, ["changed_at", "change_id"])
     return v.select(
         "staff_id",
         "change_id",
         "department",
         "age",
         F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(w).alias("valid_to"),
+        F.col("next_changed_at").alias("valid_to"),
         F.col("gone").alias("is_deleted"),
-        F.lead("change_id").over(w).isNull().alias("is_current"),
+        F.col("next_change_id").isNull().alias("is_current"),
     )
 
 
@@ -71,12 +75,11 @@ def prior_departments(changes: DataFrame, staff: DataFrame) -> DataFrame:
     The previous change in (changed_at, change_id) order supplies it; for a first change
     the register does.
     """
-    w = Window.partitionBy("staff_id").orderBy(*CHANGE_ORDER)
-    v = valid_changes(changes).select(
+    v = with_neighbors(valid_changes(changes), ["staff_id"], CHANGE_ORDER, ["change_id", "department"]).select(
         "change_id",
         "staff_id",
-        F.lag("change_id").over(w).alias("_prev"),
-        F.lag("department").over(w).alias("_prev_dept"),
+        F.col("prev_change_id").alias("_prev"),
+        F.col("prev_department").alias("_prev_dept"),
     )
     reg = staff.select("staff_id", F.col("department").alias("_reg_dept")).dropDuplicates(["staff_id"])
     return v.join(reg, "staff_id", "left").select(
