@@ -46,6 +46,7 @@ def merge(
     insert: Mapping[str, Column] | None = None,
     source_max_rows: int = DEFAULT_BROADCAST_ROWS,
     check_unique: bool = True,
+    source_rows: int | None = None,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on key column ``on``; returns the merged target.
 
@@ -60,10 +61,12 @@ def merge(
     Raises ``AmbiguousMergeError`` when several source rows match one target row; callers
     whose source is unique by key by construction may skip the check (``check_unique``).
 
-    Plan: when the source provably holds at most ``source_max_rows`` rows it is broadcast
-    and the target is never shuffled: a left join applies updates and deletes, and the
-    inserts are the source rows whose key is not among the target keys found by a semi join
-    against the broadcast source keys. Beyond the bound the merge is one full outer join.
+    Plan: when the source provably holds at most ``source_max_rows`` rows (counted, or
+    given as ``source_rows``), the source keys are broadcast and the target is never
+    shuffled: target rows whose key is not among them pass through an anti join unchanged,
+    the few target rows whose key is (a semi join) are joined to the source, and that small
+    join yields the updated and inserted rows. Beyond the bound the merge is one full outer
+    join.
     """
     tcols, scols = target.columns, source.columns
     types = dict(target.dtypes)
@@ -93,17 +96,29 @@ def merge(
 
     insert_row = [(ins[c] if c in ins else F.lit(None)).cast(types[c]).alias(c) for c in tcols]
 
-    small = source.limit(source_max_rows + 1).count() <= source_max_rows
-    if small:
-        joined = t.join(F.broadcast(s), key_t == key_s, "left")
-        kept = joined.where(~(matched & deleted)).select(*target_row())
-        found = target.select(F.col(on).alias("_k")).join(
-            F.broadcast(keyed.select(F.col(on).alias("_k")).distinct()), "_k", "left_semi"
+    n = source_rows if source_rows is not None else source.limit(source_max_rows + 1).count()
+    if n <= source_max_rows:
+        # Semi and anti joins need no distinct keys; one broadcast serves both.
+        keys = F.broadcast(keyed.select(F.col(on).alias("_k")))
+        untouched = target.join(keys, F.col(on) == F.col("_k"), "left_anti")
+        touched = target.join(keys, F.col(on) == F.col("_k"), "left_semi")
+        joined = s.join(touched.withColumn("_t", F.lit(True)).alias("t"), key_s == key_t, "left")
+        hit = F.col("t._t").isNotNull()
+        out = joined.where((hit & ~deleted) | (~hit & inserted)).select(
+            *[F.when(hit, a).otherwise(b).alias(c) for a, b, c in zip(target_row(), insert_row, tcols)]
         )
-        fresh = s.join(F.broadcast(found.distinct()), key_s == F.col("_k"), "left_anti").where(inserted)
-        return kept.unionByName(fresh.select(*insert_row))
+        return _keep_width(untouched.select(*tcols).unionByName(out), target)
 
     joined = t.join(s, key_t == key_s, "full")
     kept = joined.where(F.col("t._t").isNotNull() & ~(matched & deleted)).select(*target_row())
     fresh = joined.where(F.col("t._t").isNull() & inserted).select(*insert_row)
-    return kept.unionByName(fresh)
+    return _keep_width(kept.unionByName(fresh), target)
+
+
+def _keep_width(result: DataFrame, target: DataFrame) -> DataFrame:
+    """Give the merged table as many partitions as the target had, without a shuffle.
+
+    Otherwise every merge would add the partitions of its change rows, and a table merged
+    batch after batch would be stored in ever more, ever smaller files.
+    """
+    return result.coalesce(max(1, target.rdd.getNumPartitions()))

@@ -98,7 +98,7 @@ def batch_winners(changes: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["batch_id", "staff_id"], CHANGE_ORDER)
 
 
-def apply_batch(target: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_batch(target: DataFrame, winners: DataFrame, winner_rows: int | None = None) -> DataFrame:
     """One merge of a batch's winning changes (one per staff_id) into the register.
 
     A winning ``gone`` change deletes, any other updates name, department and age
@@ -120,6 +120,7 @@ def apply_batch(target: DataFrame, winners: DataFrame) -> DataFrame:
         insert_when=~F.col("s.gone"),
         insert=ins,
         check_unique=False,
+        source_rows=winner_rows,
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from quarry.context import bounded_broadcast, load, scratch_dir
 from quarry.operators.relational import union_all
+from quarry.operators.sequence import running_sum, with_neighbors
 from quarry.plans.staff import apply_batch, batch_winners
 from quarry.sources.files import write_parquet
 from quarry.sources.tables import (
@@ -181,33 +182,83 @@ def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def versions_from_batches(state: DataFrame, winners: DataFrame, batches: list[int]) -> DataFrame:
+    """The staff table after each of ``batches`` is merged in turn, all in one pass.
+
+    ``state`` is the table before the first batch; ``winners`` holds at most one change per
+    (batch_id, staff_id). Returns the table's rows for every resulting version, with column
+    ``version`` = 1 for the state after the first batch, 2 after the second, and so on.
+
+    Merging a batch touches only the staff it names, and a winning change replaces name,
+    department, age and updated_at whole, so a staff member's row in version i is decided by
+    their last change at or before batch i: absent if it is a leaving change, else that
+    change's values (e-mail and hiring time kept from ``state`` while the person has been
+    present without a break, null after a re-insert). Without changes so far it is the
+    ``state`` row. Each row is therefore emitted once for every version it is valid in; the
+    output is exactly the rows the batch-by-batch merges would write. The neighbouring
+    change and the count of earlier leaving changes come from operators that keep a staff
+    member with very many changes spread over several tasks.
+    """
+    spark = state.sparkSession
+    k = len(batches)
+    index = F.broadcast(spark.createDataFrame([(b, i + 1) for i, b in enumerate(batches)], "batch_id long, idx int"))
+    w = winners.join(index, "batch_id").select(
+        "staff_id", "idx", "name", "department", "age", F.col("changed_at").alias("updated_at"),
+        F.col("gone").cast("int").alias("gone"),
+    )
+    w = with_neighbors(w, ["staff_id"], ["idx"], ["idx"])
+    w = running_sum(w, ["staff_id"], ["idx"], "gone", "gone_upto")
+    firsts = w.where(F.col("prev_idx").isNull()).select("staff_id", F.col("idx").alias("first_idx"))
+    cols = state.columns
+    base = state.join(firsts, "staff_id", "left")
+    last_base = F.coalesce(F.col("first_idx") - 1, F.lit(k))
+    # sequence(1, 0) would count down, so rows replaced by the very first batch get none.
+    base_rows = base.where(last_base >= 1).select(*cols, F.explode(F.sequence(F.lit(1), last_base)).alias("version"))
+    carried = state.select("staff_id", *[F.col(c).alias(f"_old_{c}") for c in cols if c != "staff_id"])
+    present_since_base = F.col("_old_name").isNotNull() & ((F.col("gone_upto") - F.col("gone")) == 0)
+    changed = w.where(F.col("gone") == 0).join(carried, "staff_id", "left")
+    set_cols = {"name", "department", "age", "updated_at"}
+    values = [
+        F.col(c) if c in set_cols or c == "staff_id" else F.when(present_since_base, F.col(f"_old_{c}")).alias(c)
+        for c in cols
+    ]
+    change_rows = changed.select(
+        *values, F.explode(F.sequence(F.col("idx"), F.coalesce(F.col("next_idx") - 1, F.lit(k)))).alias("version")
+    )
+    return base_rows.select(*cols, "version").unionByName(change_rows.select(*cols, "version"))
+
+
 def apply_change_feed(table: VersionedTable, changes: DataFrame, work_dir: str) -> int:
-    """Apply a change feed to a versioned staff table, one merge and version per batch.
+    """Apply a change feed to a versioned staff table: one version and history row per batch.
 
-    Changes without staff id are written to ``<work_dir>/quarantine``. The winning change
-    of every (batch, staff_id) is computed for all batches in one aggregation and stored
-    below ``<work_dir>/winners`` partitioned by batch, so each merge reads only its batch.
+    Changes without staff id are written to ``<work_dir>/quarantine``. The winning change of
+    every (batch, staff_id) is computed for all batches in one aggregation and stored below
+    ``<work_dir>/winners``. Version i + 1 holds exactly the result of merging batch i into
+    version i; all pending versions are computed and written by one job.
 
-    Resumable: every version records the batch it applied as its tag, and batches at or
-    below the last recorded one are skipped, so a restart continues with the first
-    uncommitted batch and applies none twice. Returns the number of batches applied.
+    Resumable: every version records the batch it applied as its tag; batches at or below
+    the last recorded one are skipped, so a restart continues with the first uncommitted
+    batch and applies none twice. Returns the number of batches applied.
     """
     spark = table.spark
     write_parquet(changes.where(F.col("staff_id").isNull()), f"{work_dir}/quarantine")
     winners_path = f"{work_dir}/winners"
-    write_parquet(batch_winners(changes).repartition("batch_id"), winners_path)
+    write_parquet(batch_winners(changes), winners_path)
+    return apply_winners(table, spark.read.parquet(winners_path))
+
+
+def apply_winners(table: VersionedTable, winners: DataFrame) -> int:
+    """Commit one version per batch of ``winners`` not yet applied to ``table``."""
     done = [int(t) for t in table.tags()]
     last = max(done) if done else None
-    winners = spark.read.parquet(winners_path)
-    batches = [r.batch_id for r in winners.select("batch_id").distinct().orderBy("batch_id").collect()]
-    applied = 0
-    for b in batches:
-        if last is not None and b <= last:
-            continue
-        merged = apply_batch(table.read(), winners.where(F.col("batch_id") == b))
-        table.overwrite(merged, "MERGE", tag=str(b))
-        applied += 1
-    return applied
+    pending = winners if last is None else winners.where(F.col("batch_id") > last)
+    # The ids of the pending batches: one small row each.
+    batches = [r.batch_id for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
+    if not batches:
+        return 0
+    rows = versions_from_batches(table.read(), pending, batches)
+    table.commit_versions(rows, "MERGE", [str(b) for b in batches])
+    return len(batches)
 
 
 def staff_table_after_changes(spark: SparkSession, data_dir: str) -> VersionedTable:

@@ -2,8 +2,9 @@
 
 Layout below the table's root folder:
 
-- ``data/<version>/``: the Parquet files written by that version. An append writes only
+- ``data/version=<N>/``: the Parquet files written by version N. An append writes only
   its new rows; a change (delete, update, merge, overwrite) writes the whole new state.
+  Several consecutive versions can be written by one job (``commit_versions``).
 - ``history/<version>.json``: one JSON row per committed version: ``version``, ``committed_at``,
   ``operation``, ``base_version`` (the last full state it builds on), ``num_rows`` (rows
   in the table as of that version), ``rows_written``, ``tag`` (caller's label, such as the
@@ -138,7 +139,46 @@ class VersionedTable:
     # -- internals -----------------------------------------------------------------------
 
     def _data(self, version: int) -> str:
-        return f"{self.root}/data/{version:010d}"
+        return f"{self.root}/data/version={version}"
+
+    def commit_versions(self, df: DataFrame, operation: str, tags: list[str | None]) -> list[int]:
+        """Commit ``len(tags)`` consecutive full versions written by one job.
+
+        ``df`` holds the table's columns plus ``version``: 1 for the first new version, 2 for
+        the next, and so on; each version's rows are its whole state. The data of all
+        versions is written first (one partitioned write, replacing folders left by an
+        unfinished earlier attempt), then one history row per version in order.
+        """
+        entries = self._entries()
+        schema = T.StructType.fromJson(json.loads(entries[-1].schema))
+        first = entries[-1].version + 1
+        n = len(tags)
+        if n == 0:
+            return []
+        out = df.select(
+            *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields],
+            (F.col("version") + F.lit(first - 1)).cast("long").alias("version"),
+        )
+        out.write.partitionBy("version").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(
+            f"{self.root}/data"
+        )
+        dirs = [self._data(first + i) for i in range(n)]
+        counts = {
+            r.version: r.n
+            for r in self.spark.read.parquet(f"{self.root}/data")
+            .where(F.col("version").between(first, first + n - 1))
+            .groupBy("version")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .collect()
+        }
+        made = []
+        for i, tag in enumerate(tags):
+            v = first + i
+            if not _exists(self.spark, dirs[i]):
+                # A version without rows still gets its folder, so it can be read.
+                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(dirs[i])
+            made.append(self._record(v, operation, v, counts.get(v, 0), counts.get(v, 0), tag, schema))
+        return made
 
     def _commit(
         self, df: DataFrame, operation: str, full: bool, tag: str | None, schema: T.StructType | None = None
@@ -153,6 +193,13 @@ class VersionedTable:
         written = self.spark.read.schema(schema).parquet(path).count()
         base = version if full or not entries else entries[-1].base_version
         total = written if full or not entries else entries[-1].num_rows + written
+        return self._record(version, operation, base, total, written, tag, schema)
+
+    def _record(
+        self, version: int, operation: str, base: int, total: int, written: int, tag: str | None, schema: T.StructType
+    ) -> int:
+        """Write the history row of ``version`` (create-if-absent) and remember it."""
+        entries = self._known if self._known is not None else []
         now = dt.datetime.now(dt.timezone.utc)
         row = (version, now, operation, base, total, written, None if tag is None else str(tag), schema.json())
         record = dict(zip(HISTORY_SCHEMA.names, row))
@@ -170,6 +217,12 @@ class CommitConflictError(RuntimeError):
     """Another writer committed the same version first."""
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def _create_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file from the driver, failing if it already exists."""
     jvm = spark.sparkContext._jvm

@@ -6,43 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.context import load, scratch_dir
-from quarry.plans.staff import apply_batch, batch_winners
+from quarry.plans.staff import batch_winners
+from quarry.plans.tables import apply_winners
 from quarry.sources.versioned import VersionedTable
 from quarry.streaming.snapshots import run_to_end
 
 
-def apply_micro_batch(table: VersionedTable, quarantine_path: str):
+def apply_micro_batch(table: VersionedTable, work_dir: str):
     """A ``foreachBatch`` function applying every change batch of a micro-batch in order.
 
-    Each change batch becomes one merge and one table version tagged with its batch id.
-    Batches whose id is at or below the last tag are skipped, so a micro-batch replayed
-    after a failure applies nothing twice.
+    Each change batch becomes one table version tagged with its batch id (see
+    ``quarry.plans.tables.apply_winners``). Batches at or below the last tag are skipped,
+    so a micro-batch replayed after a failure applies nothing twice.
     """
 
     def apply(changes: DataFrame, micro_batch_id: int) -> None:
-        changes.where(F.col("staff_id").isNull()).write.mode("append").parquet(quarantine_path)
-        winners = batch_winners(changes).persist()
-        try:
-            ids = [r.batch_id for r in winners.select("batch_id").distinct().orderBy("batch_id").collect()]
-            table.refresh()
-            tags = [int(t) for t in table.tags()]
-            last = max(tags) if tags else None
-            for b in ids:
-                if last is not None and b <= last:
-                    continue
-                merged = apply_batch(table.read(), winners.where(F.col("batch_id") == b))
-                table.overwrite(merged, "MERGE", tag=str(b))
-        finally:
-            winners.unpersist()
+        spark = changes.sparkSession
+        changes.where(F.col("staff_id").isNull()).write.mode("overwrite").parquet(
+            f"{work_dir}/quarantine/micro={micro_batch_id}"
+        )
+        path = f"{work_dir}/winners/micro={micro_batch_id}"
+        batch_winners(changes).write.mode("overwrite").parquet(path)
+        apply_winners(table.refresh(), spark.read.parquet(path))
 
     return apply
 
 
-def start_change_apply(changes: DataFrame, table: VersionedTable, checkpoint: str, quarantine_path: str):
-    """Start a streaming query applying a change stream to ``table``."""
+def start_change_apply(changes: DataFrame, table: VersionedTable, checkpoint: str, work_dir: str):
+    """Start a streaming query applying a change stream to ``table``; rejected changes and
+    per-micro-batch winners are kept below ``work_dir``."""
     return (
         changes.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(apply_micro_batch(table, quarantine_path))
+        .foreachBatch(apply_micro_batch(table, work_dir))
         .trigger(availableNow=True)
         .start()
     )
@@ -64,6 +59,6 @@ def streaming_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_dir(spark, "streaming_change_apply")
     table = VersionedTable.create(spark, f"{work}/table", staff.schema, staff)
     run_to_end(
-        start_change_apply(staff_changes_stream(spark, data_dir), table, f"{work}/checkpoint", f"{work}/quarantine")
+        start_change_apply(staff_changes_stream(spark, data_dir), table, f"{work}/checkpoint", f"{work}/work")
     )
     return table.refresh().read().select("staff_id", "name", "department", "age", "updated_at")

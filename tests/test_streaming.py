@@ -7,7 +7,6 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from quarry.context import scratch_dir
-from quarry.plans.staff import apply_batch, batch_winners
 from quarry.sources.versioned import VersionedTable
 from quarry.streaming import changes as SC
 from quarry.streaming import words as SW
@@ -68,5 +67,5 @@ def test_change_stream_applies_each_batch_once(spark):
     assert final == {1: ("x3", 33), 3: ("z", 20)}
     assert table.tags() == ["1", "2", "3"]
     # Replaying a batch that is already committed changes nothing.
-    SC.apply_micro_batch(table, f"{work}/q")(spark.read.schema(schema).parquet(f"{src}/b2"), 99)
+    SC.apply_micro_batch(table, f"{work}/w")(spark.read.schema(schema).parquet(f"{src}/b2"), 99)
     assert table.refresh().latest_version() == 3
