@@ -89,10 +89,14 @@ def running_sum(df: DataFrame, key: Sequence[str], order: Sequence[str], value:
     local = r.withColumn("_local", F.sum(value).over(w))
     totals = r.groupBy("_pid", *key).agg(F.sum(value).alias("_total"))
     wk = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *key, F.coalesce(F.sum("_total").over(wk), F.lit(0)).alias("_offset"))
-    return local.join(offsets, ["_pid", *key]).select(
-        *df.columns, (F.col("_local") + F.col("_offset")).alias(alias)
+    offsets = totals.select(
+        F.col("_pid").alias("_opid"),
+        *[F.col(k).alias(f"_o_{k}") for k in key],
+        F.coalesce(F.sum("_total").over(wk), F.lit(0)).alias("_offset"),
     )
+    # Null keys form a group of their own, so the keys are matched null-safely.
+    cond = _all([F.col("_pid") == F.col("_opid"), *[F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in key]])
+    return local.join(offsets, cond).select(*df.columns, (F.col("_local") + F.col("_offset")).alias(alias))
 
 
 def _all(conds: list[Column]) -> Column:

@@ -17,6 +17,7 @@ from quarry.functions import eventlog as EL
 from quarry.operators.graph import longest_paths
 from quarry.operators.relational import top_k
 from quarry.operators.sequence import running_sum
+from quarry.plans.words import histogram_quantiles
 from quarry.sources.files import write_parquet
 
 STAGE_KEY = ["app_id", "stage_id", "stage_attempt_id"]
@@ -273,21 +274,16 @@ def eventlog_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_task_runtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 95th and 99th percentile of successful task run time per application.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per group (partial aggregate);
-    with accuracy 10,000 its rank error is at most n / 10,000.
+    Run times are first counted per (application, run time), a partial aggregate; the
+    quantiles are then read off each application's cumulative histogram at the nearest rank,
+    so they are exact (which also meets any approximation bound).
     """
     tasks = measured_tasks(_task_ends(spark, data_dir))
-    agg = tasks.groupBy("app_id").agg(
-        F.count(F.lit(1)).alias("measured_tasks"),
-        F.percentile_approx("run_time_ms", [0.5, 0.95, 0.99], 10000).alias("q"),
-    )
-    return agg.select(
-        "app_id",
-        "measured_tasks",
-        F.col("q")[0].alias("p50_ms"),
-        F.col("q")[1].alias("p95_ms"),
-        F.col("q")[2].alias("p99_ms"),
+    hist = tasks.groupBy("app_id", "run_time_ms").agg(F.count(F.lit(1)).alias("n"))
+    out = histogram_quantiles(
+        hist, "app_id", "run_time_ms", "n", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}, "measured_tasks"
     )
+    return out.select("app_id", "measured_tasks", "p50_ms", "p95_ms", "p99_ms")
 
 
 # ---------------------------------------------------------------------------------------

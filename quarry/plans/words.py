@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.context import bounded_broadcast, load, spread
 from quarry.functions import text as T
 from quarry.operators.relational import average_by, count_by, top_k, top_k_per_group
+from quarry.operators.sequence import running_sum
 
 # ---------------------------------------------------------------------------------------
 # DataFrame transforms
@@ -269,7 +270,8 @@ def approx_line_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
         .groupBy("lang", "len")
         .agg(F.sum("n").alias("n"))
     )
-    return histogram_quantiles(per_lang, "lang", "len", "n", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, "lines")
+    out = histogram_quantiles(per_lang, "lang", "len", "n", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, "lines")
+    return out.select("lang", "lines", *[F.col(c).cast("int").alias(c) for c in ("p50", "p90", "p99")])
 
 
 def histogram_quantiles(
@@ -277,23 +279,20 @@ def histogram_quantiles(
 ) -> DataFrame:
     """Exact quantiles from (group, value, weight) histogram rows.
 
-    For each q the result is the smallest value whose cumulative weight reaches q * n.
+    For each q the result is the value at the nearest rank to q * n (at least 1, at most n)
+    in ascending order: the smallest value whose cumulative weight reaches that rank. The
+    cumulative weights come from ``running_sum``, which keeps a group with very many
+    distinct values spread over several tasks; null groups are a group of their own.
     """
-    from pyspark.sql import Window
-
-    w_cum = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(group)
-    cum = hist.select(
-        group,
-        value,
-        F.sum(weight).over(w_cum).alias("_cum"),
-        F.sum(weight).over(w_all).alias("_n"),
-    )
+    totals = bounded_broadcast(hist.groupBy(group).agg(F.sum(weight).alias("_n")).withColumnRenamed(group, "_g"))
+    cum = running_sum(hist, [group], [value], weight, "_cum")
+    j = cum.join(totals, F.col(group).eqNullSafe(F.col("_g")))
     aggs = [F.first("_n").alias(count_alias)]
     for name, q in qs.items():
-        aggs.append(F.min(F.when(F.col("_cum") >= F.col("_n") * F.lit(q), F.col(value))).alias(name))
-    return cum.groupBy(group).agg(*aggs).select(
-        group, F.col(count_alias).cast("bigint").alias(count_alias), *[F.col(n).cast("int").alias(n) for n in qs]
+        rank = F.greatest(F.lit(1), F.least(F.col("_n"), F.round(F.col("_n") * F.lit(q))))
+        aggs.append(F.min(F.when(F.col("_cum") >= rank, F.col(value))).alias(name))
+    return j.groupBy(group).agg(*aggs).select(
+        group, F.col(count_alias).cast("bigint").alias(count_alias), *[F.col(n).alias(n) for n in qs]
     )
 
 
