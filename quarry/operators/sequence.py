@@ -1,10 +1,12 @@
 """Ordered operations within keys that stay spread when one key holds many rows.
 
-A window ``partitionBy(key).orderBy(order)`` sends every row of a key to one task. Here the
-rows are instead range-partitioned on (key, order): a key with many rows spans several
-consecutive range partitions. Each partition handles its own slice with a window over
-(partition, key), and the slices are stitched together through a small table with one row
-per partition (neighbours) or per (partition, key) (running sums).
+A window ``partitionBy(key).orderBy(order)`` sends every row of a key to one task. When one
+key holds more than ``split_rows`` rows (measured with one partial aggregate), the rows are
+instead range-partitioned on (key, order): a key with many rows spans several consecutive
+range partitions. Each partition handles its own slice with a window over (partition, key),
+and the slices are stitched together through a small table with one row per partition
+(neighbours) or per (partition, key) (running sums). Below the bound the plain window is
+used, which is cheaper when no task would be overloaded.
 """
 
 from __future__ import annotations
@@ -16,6 +18,15 @@ from pyspark.sql import functions as F
 
 from quarry.context import bounded_broadcast
 
+# Rows of one key that one task may sort on its own before the key is split.
+DEFAULT_SPLIT_ROWS = 1_000_000
+
+
+def largest_group(df: DataFrame, key: Sequence[str]) -> int:
+    """Rows of the largest key (a partial aggregate; 0 for an empty frame)."""
+    row = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("m")).first()
+    return int(row.m or 0)
+
 
 def _ranged(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Range-partition on (key, order) and record each row's partition index.
@@ -29,7 +40,11 @@ def _ranged(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFram
 
 
 def with_neighbors(
-    df: DataFrame, key: Sequence[str], order: Sequence[str], take: Sequence[str]
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    take: Sequence[str],
+    split_rows: int = DEFAULT_SPLIT_ROWS,
 ) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` for every ``c`` in ``take``: the values of the
     previous and next row of the same key in ``order`` (null at the ends).
@@ -37,6 +52,13 @@ def with_neighbors(
     ``order`` must make the rows of a key a total order.
     """
     key, order, take = list(key), list(order), list(take)
+    if largest_group(df, key) <= split_rows:
+        w0 = Window.partitionBy(*key).orderBy(*order)
+        return df.select(
+            "*",
+            *[F.lag(c).over(w0).alias(f"prev_{c}") for c in take],
+            *[F.lead(c).over(w0).alias(f"next_{c}") for c in take],
+        )
     r = _ranged(df, key, order)
     w = Window.partitionBy("_pid", *key).orderBy(*order)
     local = r.select(
@@ -80,10 +102,20 @@ def with_neighbors(
     return out
 
 
-def running_sum(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, alias: str) -> DataFrame:
+def running_sum(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    alias: str,
+    split_rows: int = DEFAULT_SPLIT_ROWS,
+) -> DataFrame:
     """Add ``alias``: the sum of ``value`` over the rows of the same key up to and including
     this one in ``order`` (which must be a total order within a key)."""
     key, order = list(key), list(order)
+    if largest_group(df, key) <= split_rows:
+        w0 = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(alias, F.sum(value).over(w0))
     r = _ranged(df, key, order)
     w = Window.partitionBy("_pid", *key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = r.withColumn("_local", F.sum(value).over(w))

@@ -224,7 +224,9 @@ def eventlog_max_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         ).alias("s"),
     ).select("app_id", F.col("s.t").alias("t"), F.col("s.d").alias("d"))
-    net = steps.groupBy("app_id", "t").agg(F.sum("d").alias("d"))
+    # The per-instant changes are a small aggregate; checkpointing them lets the running
+    # sum look at them twice (group sizes, then the sum) without parsing the lines again.
+    net = steps.groupBy("app_id", "t").agg(F.sum("d").alias("d")).checkpoint(eager=True)
     running = running_sum(net, ["app_id"], ["t"], "d", "running")
     return running.groupBy("app_id").agg(
         F.max("running").cast("bigint").alias("max_running"),

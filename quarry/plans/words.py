@@ -284,6 +284,8 @@ def histogram_quantiles(
     cumulative weights come from ``running_sum``, which keeps a group with very many
     distinct values spread over several tasks; null groups are a group of their own.
     """
+    # The histogram is small and read several times below; compute it once.
+    hist = hist.checkpoint(eager=True)
     totals = bounded_broadcast(hist.groupBy(group).agg(F.sum(weight).alias("_n")).withColumnRenamed(group, "_g"))
     cum = running_sum(hist, [group], [value], weight, "_cum")
     j = cum.join(totals, F.col(group).eqNullSafe(F.col("_g")))

@@ -32,7 +32,9 @@ def _rows(seed=11):
 def test_neighbors_split_hot_key(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "k long, t long, id long, v long")
-    got = {r.id: (r.prev_id, r.next_id) for r in with_neighbors(df, ["k"], ["t", "id"], ["id"]).collect()}
+    got = {r.id: (r.prev_id, r.next_id) for r in with_neighbors(df, ["k"], ["t", "id"], ["id"], split_rows=0).collect()}
+    plain = {r.id: (r.prev_id, r.next_id) for r in with_neighbors(df, ["k"], ["t", "id"], ["id"]).collect()}
+    assert plain == got
     by_key = defaultdict(list)
     for k, t, i, _ in rows:
         by_key[k].append((t, i))
@@ -55,7 +57,9 @@ def test_hot_key_spans_several_partitions(spark):
 def test_running_sum_split_hot_key(spark):
     rows = _rows(5)
     df = spark.createDataFrame(rows, "k long, t long, id long, v long")
-    got = {r.id: r.run for r in running_sum(df, ["k"], ["t", "id"], "v", "run").collect()}
+    got = {r.id: r.run for r in running_sum(df, ["k"], ["t", "id"], "v", "run", split_rows=0).collect()}
+    plain = {r.id: r.run for r in running_sum(df, ["k"], ["t", "id"], "v", "run").collect()}
+    assert plain == got
     by_key = defaultdict(list)
     for k, t, i, v in rows:
         by_key[k].append((t, i, v))
@@ -64,3 +68,11 @@ def test_running_sum_split_hot_key(spark):
         for _, i, v in sorted(items):
             total += v
             assert got[i] == total
+
+
+def test_running_sum_null_key_split(spark):
+    rows = [(None, i, 1) for i in range(50)] + [(1, i, 2) for i in range(50)]
+    df = spark.createDataFrame(rows, "k long, t long, v long")
+    got = [(r.k, r.t, r.run) for r in running_sum(df, ["k"], ["t"], "v", "run", split_rows=0).collect()]
+    want = sorted([(None, i, i + 1) for i in range(50)] + [(1, i, 2 * (i + 1)) for i in range(50)], key=str)
+    assert sorted(got, key=str) == want
