@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +50,7 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     )
 
 
-def longest_paths(edges_and_weights: DataFrame, group: list[str]) -> DataFrame:
+def longest_paths(dag: DataFrame, group: list[str]) -> DataFrame:
     """Longest weighted path in the DAG of every group.
 
     Input rows: ``group`` columns, ``node`` (int), ``weight`` (long), ``parents`` (array of
@@ -59,45 +58,44 @@ def longest_paths(edges_and_weights: DataFrame, group: list[str]) -> DataFrame:
     parents; its length is the sum of its nodes' weights. Returns the group columns,
     ``length`` (greatest path length) and ``nodes`` (fewest nodes among longest paths).
 
-    A group is one DAG whose size is bounded by the program that produced it, not by the
-    data volume, so each group is solved in one pandas task with a memoised depth-first walk.
+    Iterative relaxation: every node starts with the path made of itself; each round joins
+    every node with its parents' best paths so far and keeps the better of (length, fewer
+    nodes). After as many rounds as the deepest chain nothing changes and the loop stops; a
+    cycle would never settle, so the rounds are capped by the largest group's node count.
+    Each round is checkpointed to the shared folder so the plan stays one round deep.
     """
-    schema = ", ".join(f"{c} {t}" for c, t in edges_and_weights.select(*group).dtypes)
-    out_schema = f"{schema}, length long, nodes int"
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        weight = {int(n): int(w) for n, w in zip(pdf["node"], pdf["weight"])}
-        parents = {
-            int(n): [int(p) for p in (ps if ps is not None else []) if int(p) in weight]
-            for n, ps in zip(pdf["node"], pdf["parents"])
-        }
-        best: dict[int, tuple[int, int]] = {}
-        for start in weight:
-            stack = [(start, False)]
-            open_nodes: set[int] = set()
-            while stack:
-                v, done = stack.pop()
-                if v in best:
-                    continue
-                if done:
-                    open_nodes.discard(v)
-                    cands = [best[p] for p in parents[v] if p in best]
-                    if cands:
-                        length, count = max(cands, key=lambda lc: (lc[0], -lc[1]))
-                    else:
-                        length, count = 0, 0
-                    best[v] = (weight[v] + length, count + 1)
-                    continue
-                if v in open_nodes:
-                    continue  # a link back into the open walk: not a DAG edge, ignored
-                open_nodes.add(v)
-                stack.append((v, True))
-                for p in parents[v]:
-                    if p not in best and p not in open_nodes:
-                        stack.append((p, False))
-        length, count = max(best.values(), key=lambda lc: (lc[0], -lc[1]))
-        row = {c: pdf[c].iloc[0] for c in group}
-        row.update(length=length, nodes=count)
-        return pd.DataFrame([row])
-
-    return edges_and_weights.groupBy(*group).applyInPandas(solve, out_schema)
+    keys = [*group, "node"]
+    nodes = dag.select(*group, "node", "weight", "parents").dropDuplicates(keys)
+    edges = (
+        nodes.select(*group, F.col("node").alias("child"), F.explode("parents").alias("node"))
+        .join(nodes.select(*group, "node"), [*group, "node"], "left_semi")
+        .select(*group, "child", F.col("node").alias("parent"))
+        .checkpoint(eager=True)
+    )
+    weights = nodes.select(*group, F.col("node").alias("child"), "weight")
+    # Best path ending at a node: struct(length, -nodes), compared lexicographically.
+    best = nodes.select(*group, "node", F.struct(F.col("weight").alias("l"), F.lit(-1).alias("c")).alias("b"))
+    best = best.checkpoint(eager=True)
+    cap = nodes.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    for _ in range(int(cap) + 1):
+        via = (
+            edges.join(best.withColumnRenamed("node", "parent"), [*group, "parent"])
+            .join(weights, [*group, "child"])
+            .groupBy(*group, "child")
+            .agg(
+                F.max(
+                    F.struct(
+                        (F.col("b.l") + F.col("weight")).alias("l"), (F.col("b.c") - F.lit(1)).alias("c")
+                    )
+                ).alias("v")
+            )
+        )
+        nxt = best.join(via.withColumnRenamed("child", "node"), keys, "left").select(
+            *keys, F.greatest(F.col("b"), F.coalesce(F.col("v"), F.col("b"))).alias("b"), (F.col("v") > F.col("b")).alias("_up")
+        ).checkpoint(eager=True)
+        changed = nxt.where(F.coalesce(F.col("_up"), F.lit(False))).limit(1).count()
+        best = nxt.drop("_up")
+        if changed == 0:
+            break
+    top = best.groupBy(*group).agg(F.max("b").alias("b"))
+    return top.select(*group, F.col("b.l").cast("long").alias("length"), (-F.col("b.c")).cast("int").alias("nodes"))

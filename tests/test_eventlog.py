@@ -79,3 +79,27 @@ def test_longest_path_brute_force(spark):
     best = max(l for l, _ in allp)
     fewest = min(c for l, c in allp if l == best)
     assert (got.length, got.nodes) == (best, fewest)
+
+
+def test_longest_path_random_dags(spark):
+    rng = random.Random(9)
+    dags = {}
+    for job in range(6):
+        n = rng.randint(1, 7)
+        # Random DAGs made up for the check: parents always have smaller ids.
+        dags[job] = {i: (rng.choice([0, 1, 5, 5, 10]), rng.sample(range(i), rng.randint(0, min(i, 2))) if i else [])
+                     for i in range(n)}
+    rows = [("a", j, n, w, ps) for j, d in dags.items() for n, (w, ps) in d.items()]
+    df = spark.createDataFrame(rows, "app_id string, job_id int, node int, weight long, parents array<int>")
+    got = {r.job_id: (r.length, r.nodes) for r in longest_paths(df, ["app_id", "job_id"]).collect()}
+
+    for j, dag in dags.items():
+        def paths(n):
+            w, ps = dag[n]
+            if not ps:
+                return [(w, 1)]
+            return [(w + l, c + 1) for p in ps for l, c in paths(p)]
+
+        allp = [p for n in dag for p in paths(n)]
+        best = max(l for l, _ in allp)
+        assert got[j] == (best, min(c for l, c in allp if l == best)), j
