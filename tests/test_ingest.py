@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from quarry.context import scratch_dir
 from quarry.sources.files import read_lines, read_numbered_lines
 

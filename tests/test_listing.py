@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from quarry.functions import paths as P
 from quarry.operators.graph import resolve_roots
 

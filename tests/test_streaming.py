@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from quarry.context import scratch_dir
 from quarry.sources.versioned import VersionedTable
 from quarry.streaming import changes as SC
@@ -33,9 +32,12 @@ def test_word_counts_survive_restart(spark):
     got = {r.word: r["count"] for r in SW.word_counts(spark, f"{work}/out").collect()}
     want = Counter()
     for lines in parts:
-        for l in lines:
-            if l:
-                want.update(w for w in (p.lower() for p in l.split(" ")) if w[:1].isalpha() for w in [w.split(",")[0]])
+        for line in lines:
+            for piece in (line or "").split(" ") if line is not None else []:
+                word = re.match(r"[a-z]*", piece.lower()).group(0)
+                if word:
+                    want[word] += 1
+    assert got == dict(want)
     assert got == {"a": 3, "b": 3, "c": 2, "d": 1}
 
 
