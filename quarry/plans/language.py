@@ -72,13 +72,12 @@ def predict(counts: DataFrame, books: DataFrame, word_excess: DataFrame, langs:
         .agg(F.sum(F.col("count") * F.col("excess")).alias("extra"))
     )
     extras = sparse.groupBy("book_id").agg(F.map_from_entries(F.collect_list(F.struct("lang", "extra"))).alias("m"))
-    lang_rows = langs.select(F.struct("lang", "log_prior", "log_unseen").alias("l")).agg(
-        F.collect_list("l").alias("langs")
-    )
+    # One entry per label, attached to every book as a scalar subquery (no join needed).
+    lang_list = langs.select(F.collect_list(F.struct("lang", "log_prior", "log_unseen")).alias("langs")).scalar()
     scored = (
         books.join(in_vocab, "book_id", "left")
         .join(extras, "book_id", "left")
-        .join(F.broadcast(lang_rows), how="left")
+        .withColumn("langs", lang_list)
     )
     scores = F.transform(
         "langs",

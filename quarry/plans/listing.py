@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.context import load
+from quarry.context import bounded_broadcast, load
 from quarry.functions import paths as P
 from quarry.operators.relational import top_k
 
@@ -33,11 +33,12 @@ def latest_listing(files: DataFrame) -> DataFrame:
 def listing_steps(files: DataFrame) -> DataFrame:
     """(listed_at, prev_at): every listing time with the time of the listing before it.
 
-    One row per listing time; the set of times is small, so it is broadcast to joins.
+    One row per listing time (listings are taken a few times a month, so the table stays
+    tiny); it is broadcast to joins when its row count is within the bound.
     """
     times = files.select("listed_at").distinct()
     w = Window.orderBy("listed_at")
-    return F.broadcast(times.select("listed_at", F.lag("listed_at").over(w).alias("prev_at")))
+    return bounded_broadcast(times.select("listed_at", F.lag("listed_at").over(w).alias("prev_at")))
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def listing_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     nxt = steps.where(F.col("prev_at").isNotNull()).select(
         F.col("prev_at").alias("listed_at"), F.col("listed_at").alias("next_at")
     )
-    earlier = files.join(F.broadcast(nxt), "listed_at").alias("a")
+    earlier = files.join(nxt, "listed_at").alias("a")
     j = earlier.join(
         later, (F.col("a.next_at") == F.col("b.listed_at")) & (F.col("a.path") == F.col("b.path")), "full"
     )
@@ -138,7 +139,7 @@ def storage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     nxt = steps.where(F.col("prev_at").isNotNull()).select(
         F.col("prev_at").alias("listed_at"), F.col("listed_at").alias("next_at")
     )
-    prev = per_top.join(F.broadcast(nxt), "listed_at").alias("p")
+    prev = per_top.join(nxt, "listed_at").alias("p")
     j = cur.join(
         prev,
         (F.col("c.listed_at") == F.col("p.next_at")) & (F.col("c.top_directory") == F.col("p.top_directory")),

@@ -129,6 +129,7 @@ def literal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per table_type of the region feed, with the format name from a literal lookup."""
     lookup = spark.createDataFrame(FORMAT_NAMES, "table_type string, format_name string")
     counts = load(spark, data_dir, "region_feed").groupBy("table_type").agg(F.count(F.lit(1)).alias("rows"))
+    # The lookup is the three literal rows above.
     return counts.join(F.broadcast(lookup), "table_type", "left").select("table_type", "format_name", "rows")
 
 
@@ -201,6 +202,7 @@ def versions_from_batches(state: DataFrame, winners: DataFrame, batches: list[in
     """
     spark = state.sparkSession
     k = len(batches)
+    # One row per pending batch, from the list already on the driver: its size is known.
     index = F.broadcast(spark.createDataFrame([(b, i + 1) for i, b in enumerate(batches)], "batch_id long, idx int"))
     w = winners.join(index, "batch_id").select(
         "staff_id", "idx", "name", "department", "age", F.col("changed_at").alias("updated_at"),
