@@ -279,6 +279,17 @@ def staff_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("staff_id", "name", "department", "age", "updated_at")
 
 
+def department_headcount_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff per department value in every version of the versioned staff table: version 0
+    is the register, version i the register after change batch i (batch_id from the
+    version's tag). Departments are grouped exactly as stored; null is one group."""
+    table = staff_table_after_changes(spark, data_dir)
+    tags = [(e.version, None if e.tag is None else int(e.tag)) for e in table._entries()]
+    batch_of = F.broadcast(spark.createDataFrame(tags, "version long, batch_id long"))
+    counts = table.read_all().groupBy("version", "department").agg(F.count(F.lit(1)).alias("staff"))
+    return counts.join(batch_of, "version").select("version", "batch_id", "department", "staff")
+
+
 def diff_versions(old: DataFrame, new: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """Rows inserted, deleted and updated between two states, compared by ``key``.
 
@@ -431,6 +442,24 @@ WHERE s.staff_id IS NULL OR f.staff_id IS NULL
    OR s.name IS DISTINCT FROM f.name OR s.department IS DISTINCT FROM f.department OR s.age IS DISTINCT FROM f.age
 """
 
+DEPARTMENT_HEADCOUNT_BY_BATCH_SQL = """
+WITH v AS (SELECT DISTINCT * FROM staff_changes WHERE staff_id IS NOT NULL),
+w AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY batch_id, staff_id
+                                                ORDER BY changed_at DESC, change_id DESC) = 1),
+b AS (SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS version FROM (SELECT DISTINCT batch_id FROM w)),
+last AS (SELECT b.batch_id AS upto, b.version, w.staff_id, w.department, w.gone FROM b JOIN w ON w.batch_id <= b.batch_id
+         QUALIFY row_number() OVER (PARTITION BY b.batch_id, w.staff_id ORDER BY w.batch_id DESC) = 1),
+state AS (
+    SELECT 0 AS version, NULL::BIGINT AS upto, department FROM staff
+    UNION ALL
+    SELECT b.version, b.batch_id AS upto, s.department FROM b CROSS JOIN staff s
+    WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.upto = b.batch_id AND l.staff_id = s.staff_id)
+    UNION ALL
+    SELECT version, upto, department FROM last WHERE NOT gone)
+SELECT version::BIGINT AS version, upto AS batch_id, department, count(*)::BIGINT AS staff
+FROM state GROUP BY version, upto, department
+"""
+
 ANSI_SQL_SQL = """
 SELECT n.n_name AS nation, o.o_orderstatus AS status,
        count(*)::BIGINT AS orders, count(DISTINCT c.c_custkey)::BIGINT AS customers,

@@ -114,6 +114,23 @@ class VersionedTable:
         dirs = [self._data(k) for k in sorted(by_version) if entry.base_version <= k <= v]
         return self.spark.read.schema(schema).parquet(*dirs)
 
+    def read_all(self) -> DataFrame:
+        """Every committed version's rows in one scan, with column ``version``.
+
+        A data folder k belongs to every version v with base_version(v) <= k <= v; the map
+        from folders to versions comes from the history (one row per version pair, built on
+        the driver from it) and is broadcast.
+        """
+        entries = self._entries()
+        schema = T.StructType.fromJson(json.loads(entries[-1].schema))
+        committed = [e.version for e in entries]
+        pairs = [(k, e.version) for e in entries for k in committed if e.base_version <= k <= e.version]
+        members = F.broadcast(self.spark.createDataFrame(pairs, "folder long, version long"))
+        data = self.spark.read.schema(schema).parquet(*[self._data(k) for k in committed]).withColumn(
+            "folder", F.regexp_extract(F.input_file_name(), r"/version=(\d+)/", 1).cast("long")
+        )
+        return data.join(members, "folder").drop("folder")
+
     # -- writes --------------------------------------------------------------------------
 
     def append(self, df: DataFrame, operation: str = "WRITE", tag: str | None = None) -> int:
