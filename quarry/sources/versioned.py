@@ -127,7 +127,7 @@ class VersionedTable:
         pairs = [(k, e.version) for e in entries for k in committed if e.base_version <= k <= e.version]
         members = F.broadcast(self.spark.createDataFrame(pairs, "folder long, version long"))
         data = self.spark.read.schema(schema).parquet(*[self._data(k) for k in committed]).withColumn(
-            "folder", F.regexp_extract(F.input_file_name(), r"/version=(\d+)/", 1).cast("long")
+            "folder", F.regexp_extract(F.col("_metadata.file_path"), r"/version=(\d+)/", 1).cast("long")
         )
         return data.join(members, "folder").drop("folder")
 
