@@ -7,7 +7,7 @@ digits, punctuation and accented letters end a word: ``don't`` gives ``don``, ``
 gives ``caf``, and ``"Quoted`` or ``42nd`` give nothing.
 
 ``line_words`` evaluates the rule in one regular-expression pass per line: a word is a run
-of a-z that starts a piece, i.e. follows the start of the line or a space. Lower-casing the
+of a-z that starts a piece, i.e. is not preceded by anything but a space. Lower-casing the
 whole line first is the same as lower-casing each piece, because no character lower-cases
 to a space.
 """
@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A run of a-z at the start of a piece: after the line start or a single space.
-WORD_START_PATTERN = r"(?:^| )([a-z]+)"
+# A run of a-z at the start of a piece: preceded by nothing or by a space.
+WORD_START_PATTERN = r"(?<![^ ])[a-z]+"
 # The leading run of a-z of one piece.
 LEADING_LETTERS_PATTERN = r"^[a-z]+"
 
@@ -42,7 +42,7 @@ def leading_letters(col: Column | str) -> Column:
 def line_words(col: Column | str) -> Column:
     """Array of the words of a line in order, by the word rule; empty for null lines."""
     c = F.coalesce(F.lower(_c(col)), F.lit(""))
-    return F.regexp_extract_all(c, F.lit(WORD_START_PATTERN), 1)
+    return F.regexp_extract_all(c, F.lit(WORD_START_PATTERN), 0)
 
 
 def char_count(col: Column | str) -> Column:
