@@ -86,15 +86,12 @@ def merge(
     key_t, key_s = F.col(f"t.{on}"), F.col(f"s.{on}")
     matched = F.col("t._t").isNotNull() & F.col("s._s").isNotNull()
 
-    def target_row() -> list[Column]:
-        return [
-            (F.when(matched, upd[c]).otherwise(F.col(f"t.{c}")) if c in upd else F.col(f"t.{c}"))
-            .cast(types[c])
-            .alias(c)
-            for c in tcols
-        ]
-
-    insert_row = [(ins[c] if c in ins else F.lit(None)).cast(types[c]).alias(c) for c in tcols]
+    # Per target column: its value in a kept or updated row, and in an inserted row.
+    updated = {
+        c: (F.when(matched, upd[c]).otherwise(F.col(f"t.{c}")) if c in upd else F.col(f"t.{c}")).cast(types[c])
+        for c in tcols
+    }
+    fresh_values = {c: (ins[c] if c in ins else F.lit(None)).cast(types[c]) for c in tcols}
 
     n = source_rows if source_rows is not None else source.limit(source_max_rows + 1).count()
     if n <= source_max_rows:
@@ -105,13 +102,15 @@ def merge(
         joined = s.join(touched.withColumn("_t", F.lit(True)).alias("t"), key_s == key_t, "left")
         hit = F.col("t._t").isNotNull()
         out = joined.where((hit & ~deleted) | (~hit & inserted)).select(
-            *[F.when(hit, a).otherwise(b).alias(c) for a, b, c in zip(target_row(), insert_row, tcols)]
+            *[F.when(hit, updated[c]).otherwise(fresh_values[c]).alias(c) for c in tcols]
         )
         return _keep_width(untouched.select(*tcols).unionByName(out), target)
 
     joined = t.join(s, key_t == key_s, "full")
-    kept = joined.where(F.col("t._t").isNotNull() & ~(matched & deleted)).select(*target_row())
-    fresh = joined.where(F.col("t._t").isNull() & inserted).select(*insert_row)
+    kept = joined.where(F.col("t._t").isNotNull() & ~(matched & deleted)).select(
+        *[updated[c].alias(c) for c in tcols]
+    )
+    fresh = joined.where(F.col("t._t").isNull() & inserted).select(*[fresh_values[c].alias(c) for c in tcols])
     return _keep_width(kept.unionByName(fresh), target)
 
 
