@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.context import load, scratch_dir
 from quarry.operators.relational import union_all
@@ -32,7 +31,6 @@ from quarry.sources.versioned import VersionedTable
 REGION_COLUMNS = ["region_id", "region_name", "table_type"]
 REGION_TABLES = {"spark": "raw.regions_spark", "hive": "raw.regions_hive", "delta": "raw.regions_delta"}
 REGION_FORMATS = {"spark": "parquet", "hive": "delimited", "delta": "versioned"}
-REGION_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REGION_COLUMNS])
 DELIMITED_COMMENT = "Region rows as comma-delimited text"
 
 # Names of the three table formats, keyed by the feed's table_type values.
