@@ -39,9 +39,11 @@ APP_END = "SparkListenerApplicationEnd"
 
 
 def app_id(log_path: Column | str = "log_path") -> Column:
-    """The text between ``eventlog_v2_`` and the next ``/`` of a log file's path."""
+    """The application id of a log file: the text between ``eventlog_v2_`` and the next
+    ``/`` for rolled logs; for a single-file log, its file name without ``.inprogress``."""
     p = F.col(log_path) if isinstance(log_path, str) else log_path
-    return F.when(p.contains("eventlog_v2_"), F.regexp_extract(p, r"eventlog_v2_([^/]*)", 1))
+    single = F.regexp_extract(p, r"([^/]+?)(?:\.inprogress)?$", 1)
+    return F.when(p.contains("eventlog_v2_"), F.regexp_extract(p, r"eventlog_v2_([^/]*)", 1)).otherwise(single)
 
 
 def _with_variant(lines: DataFrame, line: str) -> DataFrame:

@@ -18,7 +18,7 @@ from quarry.operators.graph import longest_paths
 from quarry.operators.relational import top_k
 from quarry.operators.sequence import running_sum
 from quarry.plans.words import histogram_quantiles
-from quarry.sources.files import write_parquet
+from quarry.sources.files import read_numbered_lines, write_parquet
 
 STAGE_KEY = ["app_id", "stage_id", "stage_attempt_id"]
 
@@ -31,6 +31,18 @@ def _task_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     return EL.task_ends(EL.events(_lines(spark, data_dir), only=(EL.TASK_END,)))
 
 
+def read_event_logs(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The lines of the (uncompressed) Spark event-log files below ``log_dir`` as
+    (log_path, line_no, line), with line numbers counted per file."""
+    lines = read_numbered_lines(spark, log_dir)
+    return lines.select(F.col("file").alias("log_path"), "line_no", F.col("value").alias("line"))
+
+
+def stage_summary_from_logs(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The per-stage-attempt task summary of the event-log files below ``log_dir``."""
+    return stage_summary(EL.task_ends(EL.events(spread(read_event_logs(spark, log_dir)), only=(EL.TASK_END,))))
+
+
 def stage_summary(tasks: DataFrame) -> DataFrame:
     """Tasks, failures, run time, spill and shuffle bytes per application and stage attempt."""
     return tasks.groupBy(*STAGE_KEY).agg(

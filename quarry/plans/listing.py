@@ -20,6 +20,23 @@ from quarry.operators.relational import top_k
 CONFIGURED_REPLICATION = 3
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files below ``root`` as (path, length, modification_time), from Spark's binary
+    file source with its content column pruned (no file is read). Like every Spark file
+    source it skips hidden names (starting with ``.`` or ``_``)."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return files.select("path", "length", F.col("modificationTime").alias("modification_time"))
+
+
+def directory_inventory(files: DataFrame) -> DataFrame:
+    """Files and bytes directly in every directory of (path, length) rows."""
+    return (
+        files.withColumn("directory", P.parent_dir("path"))
+        .groupBy("directory")
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes"))
+    )
+
+
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing rows with copies removed."""
     return load(spark, data_dir, "file_listing").dropDuplicates(["listed_at", "path"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.context import bounded_broadcast, load, scratch_dir, shared_root
 from quarry.operators.changes import delete_where, merge, update_where
 from quarry.operators.graph import resolve_roots
-from quarry.operators.relational import latest_per_key, surplus_copies, union_all
+from quarry.operators.relational import average_by, latest_per_key, surplus_copies, union_all
 from quarry.operators.sequence import with_neighbors
 from quarry.sources.files import write_parquet
 
@@ -266,16 +266,20 @@ def department_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return roots.select("dept_code", F.col("root").alias("root_code"), "depth")
 
 
+def export_average(df: DataFrame, keys: list[str], value: str, alias: str, path: str) -> DataFrame:
+    """Publish the mean of ``value`` per ``keys`` as a Parquet dataset at ``path``, creating
+    the folder or replacing an earlier export, and return what the folder then holds."""
+    write_parquet(average_by(df, keys, value, alias), path)
+    return df.sparkSession.read.parquet(path)
+
+
 def average_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean age per department, published as Parquet; returns what the export folder holds.
 
     The export replaces any earlier one at the same folder.
     """
-    staff = load(spark, data_dir, "staff")
-    avg = staff.groupBy("department").agg(F.avg("age").cast("double").alias("avg_age"))
     path = f"{shared_root(spark)}/quarry/exports/department_avg_age"
-    write_parquet(avg, path)
-    return spark.read.parquet(path)
+    return export_average(load(spark, data_dir, "staff"), ["department"], "age", "avg_age", path)
 
 
 # ---------------------------------------------------------------------------------------

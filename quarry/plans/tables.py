@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.context import load, scratch_dir
-from quarry.operators.relational import union_all
 from quarry.operators.sequence import running_sum, with_neighbors
 from quarry.plans.staff import batch_winners
 from quarry.sources.files import write_parquet
@@ -21,9 +20,11 @@ from quarry.sources.tables import (
     append,
     create_table,
     ensure_database,
+    history,
     lossy_reason,
     read_table,
     reload_table,
+    union_tables,
     versioned,
 )
 from quarry.sources.versioned import VersionedTable
@@ -59,7 +60,7 @@ def load_region_tables(spark: SparkSession, feed: DataFrame, rejects_path: str)
 
 def region_tables_union(spark: SparkSession) -> DataFrame:
     """All rows of the three region tables as one relation, by position."""
-    return union_all(*[read_table(spark, REGION_TABLES[k]) for k in ("spark", "hive", "delta")])
+    return union_tables(spark, *[REGION_TABLES[k] for k in ("spark", "hive", "delta")])
 
 
 def multi_format_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +91,7 @@ def region_format_except(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of the versioned region table, newest first."""
     multi_format_union(spark, data_dir)
-    return (
-        versioned(spark, REGION_TABLES["delta"])
-        .history()
-        .select("version", "committed_at", "operation", "num_rows")
-    )
+    return history(spark, REGION_TABLES["delta"]).select("version", "committed_at", "operation", "num_rows")
 
 
 def version_read(spark: SparkSession, data_dir: str) -> DataFrame:

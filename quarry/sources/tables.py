@@ -142,6 +142,19 @@ def read_table(spark: SparkSession, name: str, version: int | None = None) -> Da
     return spark.table(name)
 
 
+def union_tables(spark: SparkSession, *names: str) -> DataFrame:
+    """The rows of several tables of any format as one relation, by column position."""
+    from quarry.operators.relational import union_all
+
+    return union_all(*[read_table(spark, n) for n in names])
+
+
+def history(spark: SparkSession, name: str) -> DataFrame:
+    """The versions of a versioned table, newest first: version, committed_at, operation,
+    base_version, num_rows, rows_written, tag."""
+    return versioned(spark, name).history().drop("schema")
+
+
 def append(df: DataFrame, name: str) -> DataFrame | None:
     """Append ``df`` to table ``name`` by column position, duplicates kept.
 
