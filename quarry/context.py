@@ -36,7 +36,9 @@ def shared_root(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir``. Jobs that write intermediate tables or stream
     checkpoints keep them below this folder, never on a machine-local path.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
