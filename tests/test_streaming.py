@@ -71,3 +71,34 @@ def test_change_stream_applies_each_batch_once(spark):
     # Replaying a batch that is already committed changes nothing.
     SC.apply_micro_batch(table, f"{work}/w")(spark.read.schema(schema).parquet(f"{src}/b2"), 99)
     assert table.refresh().latest_version() == 3
+
+
+def test_stage_summary_stream_survives_restart(spark):
+    import json
+
+    from quarry.plans.eventlog import stage_summary
+    from quarry.functions import eventlog as EL
+    from quarry.streaming import stages as SS
+
+    work = scratch_dir(spark, "stream_stages")
+    src = f"{work}/in"
+    path = "hdfs://nn/spark-logs/eventlog_v2_app_9/events_1_app_9"
+
+    def task(i, stage, run):
+        return json.dumps({"Event": EL.TASK_END, "Stage ID": stage, "Stage Attempt ID": 0,
+                           "Task Info": {"Task ID": i, "Failed": False}, "Task Metrics": {"Executor Run Time": run}})
+
+    # Event lines made up for the check, with a blank and a cut-short line.
+    first = [task(1, 0, 5), "", task(2, 1, 7)]
+    second = [task(3, 0, 11), '{"Event":"SparkListenerTaskEnd","Stage ID":0,"Sta']
+    schema = "log_path string, line_no long, line string"
+    spark.createDataFrame([(path, i + 1, l) for i, l in enumerate(first)], schema).coalesce(1).write.parquet(f"{src}/a")
+    stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(src)
+    run_to_end(SS.start_stage_summary(stream(), f"{work}/out", f"{work}/cp"))
+    spark.createDataFrame([(path, 10 + i, l) for i, l in enumerate(second)], schema).coalesce(1).write.parquet(f"{src}/b")
+    run_to_end(SS.start_stage_summary(stream(), f"{work}/out", f"{work}/cp"))
+    got = {(r.stage_id, r.tasks, r.executor_run_time_ms) for r in SS.current_summary(spark, f"{work}/out").collect()}
+    lines = spark.createDataFrame([(path, i, l) for i, l in enumerate(first + second)], schema)
+    want = {(r.stage_id, r.tasks, r.executor_run_time_ms) for r in stage_summary(EL.task_ends(EL.events(lines))).collect()}
+    assert got == want == {(0, 2, 16), (1, 1, 7)}
