@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -142,23 +142,27 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return pickle.loads(sample.repartition(1).mapInArrow(fitted, "model binary").first().model)
 
 
+def scorer(spark: SparkSession, model: Model) -> Callable[[F.Column], F.Column]:
+    """A column function: the score of each whole text. The model has a bounded size."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        pieces = sliced(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE_BYTES // 2)
+        return pa.array(np.concatenate([np.zeros(0), *(predict(shared.value, piece.column("text")) for piece in pieces)]))
+
+    return score
+
+
 def toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, score, predicted): one row for each row of ``docs``, scored on the whole text.
 
     Null texts count as empty and get the score of a text that says nothing. Null ids and
     repeated rows are carried along; other columns are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in sliced(batch, "text", SLICE_BYTES // 2):
-                scores = predict(shared.value, piece.column("text"))
-                yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32))], ["id", "score", "predicted"])
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, score double, predicted int").withColumnRenamed("id", id_col)
+    score = scorer(docs.sparkSession, model)
+    scored = docs.select(F.col(id_col), score(F.col(text_col).cast("string")).alias("score"))
+    return scored.select(id_col, "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def held_out() -> F.Column:
