@@ -13,8 +13,8 @@ from quarry.llm.components import components, stored
 EDITS = 2
 #: Shorter lines are left alone: a few edits would turn one into any other.
 MIN_CHARS = 20
-#: Frequent letters, whose numbers in two lines tell most pairs apart.
-LETTERS = "etanirso"
+#: Letters whose numbers in two lines, each kept in three bits, tell most pairs apart.
+LETTERS = "abcdefghijklmnoprstuw"
 
 
 def _segments(length: str, edits: int) -> list[tuple[str, str]]:
@@ -119,12 +119,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def _links(texts: DataFrame, edits: int) -> DataFrame:
     """(a, b): keys of different lines within ``edits``, each pair once."""
     own, probes = segment_keys(edits=edits)
-    counts = " + ".join(f"shiftleft(cast(pmod(n - length(replace(line, '{c}', '')), 256) as long), {8 * i})" for i, c in enumerate(LETTERS))
+    counts = " + ".join(f"shiftleft(cast(pmod(n - length(replace(line, '{c}', '')), 8) as long), {3 * i})" for i, c in enumerate(LETTERS))
     lines = texts.select("key", "line", F.length("line").alias("n")).select("key", F.expr(counts).alias("letters"), own.alias("own"), probes.alias("probes")).dropDuplicates(["key"])
     index = lines.select(F.col("key").alias("a"), F.col("letters").alias("letters_a"), F.explode("own").alias("segment"))
     probe = lines.select(F.col("key").alias("b"), F.col("letters").alias("letters_b"), F.explode(F.array_distinct("probes")).alias("segment"))
     # an edit changes the numbers of two letters by one at most
-    apart = [f"abs(((shiftright(letters_a, {8 * i}) - shiftright(letters_b, {8 * i}) + 128) & 255) - 128)" for i in range(len(LETTERS))]
+    apart = [f"abs(((shiftright(letters_a, {3 * i}) - shiftright(letters_b, {3 * i}) + 4) & 7) - 4)" for i in range(len(LETTERS))]
     near = index.join(probe, "segment").where(F.expr(f"a != b and {' + '.join(apart)} <= {2 * edits}"))
     pairs = stored(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
     wanted = stored(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "wanted")
