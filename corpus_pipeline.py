@@ -8,6 +8,7 @@ at most. All stages but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.context import load
 from quarry.llm import bpe, decontamination, lines, neardup, toxicity
@@ -22,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that an earlier one holds; those left with nothing go."""
-    return lines.without_repeated_lines(docs)
+    return lines.without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
