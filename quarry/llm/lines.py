@@ -24,8 +24,8 @@ def _segments(length: str, edits: int) -> list[tuple[str, str]]:
     return [(a, f"({b} - {a})") for a, b in zip(starts[:-1], starts[1:])]
 
 
-def segment_keys(line: str = "line", length: str = "n", edits: int = EDITS) -> tuple[Column, Column]:
-    """The keys under which a line is indexed, and those under which it looks for others.
+def segment_keys(line: str = "line", length: str = "n", edits: int = EDITS) -> tuple[Column, list[int]]:
+    """The keys under which a line looks for others, and which of them it is indexed under.
 
     Of two lines within ``edits``, the longer one holds a whole segment of the shorter one,
     moved by as many places as there are edits before it. So a line looks up, for every length
@@ -39,10 +39,10 @@ def segment_keys(line: str = "line", length: str = "n", edits: int = EDITS) -> t
             low, high = max(-i, fewer - (edits - i)), min(i, fewer + edits - i)
             for move in range(low, high + 1):
                 key = f"xxhash64({shorter}, {i}, substring({line}, {start} + {move + 1}, {size}))"
-                probes.append(key)
                 if fewer == move == 0:
-                    own.append(key)
-    return F.expr(f"array({', '.join(own)})"), F.expr(f"array({', '.join(probes)})")
+                    own.append(len(probes))
+                probes.append(key)
+    return F.expr(f"array({', '.join(probes)})"), own
 
 
 def edit_distance(one: str, two: str, edits: int = EDITS) -> Column:
@@ -118,10 +118,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def _links(texts: DataFrame, edits: int) -> DataFrame:
     """(a, b): keys of different lines within ``edits``, each pair once."""
-    own, probes = segment_keys(edits=edits)
+    probes, own = segment_keys(edits=edits)
     counts = " + ".join(f"shiftleft(cast(pmod(n - length(replace(line, '{c}', '')), 8) as long), {3 * i})" for i, c in enumerate(LETTERS))
-    lines = texts.select("key", "line", F.length("line").alias("n")).select("key", F.expr(counts).alias("letters"), own.alias("own"), probes.alias("probes")).dropDuplicates(["key"])
-    index = lines.select(F.col("key").alias("a"), F.col("letters").alias("letters_a"), F.explode("own").alias("segment"))
+    lines = texts.select("key", "line", F.length("line").alias("n")).select("key", F.expr(counts).alias("letters"), probes.alias("probes")).dropDuplicates(["key"])
+    # both sides take the same columns, so Spark computes and shuffles the keys once
+    index = lines.select(F.col("key").alias("a"), F.col("letters").alias("letters_a"), F.explode(F.array(*[F.col("probes")[i] for i in own])).alias("segment"))
     probe = lines.select(F.col("key").alias("b"), F.col("letters").alias("letters_b"), F.explode(F.array_distinct("probes")).alias("segment"))
     # an edit changes the numbers of two letters by one at most
     apart = [f"abs(((shiftright(letters_a, {3 * i}) - shiftright(letters_b, {3 * i}) + 4) & 7) - 4)" for i in range(len(LETTERS))]
