@@ -14,7 +14,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     A lost executor then costs a reread, not the steps before, and Spark knows the size.
     """
     path = scratch_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

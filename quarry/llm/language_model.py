@@ -67,11 +67,6 @@ class Model:
     pairs: np.ndarray | None = None
     weights: np.ndarray | None = None
 
-    def classes(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.own, hashes), max(len(self.own) - 1, 0))
-        found = self.own[at] == hashes if len(self.own) else np.zeros(len(hashes), bool)
-        return np.where(found, 64 + at, bits(counts))
-
 
 def bits(counts: np.ndarray) -> np.ndarray:
     """How many binary digits each count has; 0 for 0."""
@@ -128,8 +123,11 @@ def language_model_scores(docs: DataFrame, held_out: F.Column, weigh: F.Column,
     own = counts.where(F.expr("estimate + weigh") >= max(1, totals.tokens * OWN_CLASS_SHARE)).select("hash").collect()
     model = Model(totals.tokens, totals.kinds, np.sort(np.array([row.hash for row in own], np.int64)))
 
-    known = held.select("slice", "code", "hash").join(counts, "hash")
-    known = known.groupBy("slice").agg(F.collect_list(F.struct("code", "hash", "estimate", "weigh")).alias("known"))
+    # at most 1 / OWN_CLASS_SHARE rows
+    classes = docs.sparkSession.createDataFrame([(int(h), i) for i, h in enumerate(model.own)], "hash long, own int")
+    ranked = counts.join(F.broadcast(classes), "hash", "left")
+    known = held.select("slice", "code", "hash").join(ranked, "hash")
+    known = known.groupBy("slice").agg(F.collect_list(F.struct("code", F.coalesce("own", F.lit(-1)).alias("own"), "estimate", "weigh")).alias("known"))
     ready = slices.select("slice", "ids", "folds", "starts", "codes").join(known, "slice", "left")
     ready = stored(ready.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "slice"), "known")
     _learn(model, ready, counts)
@@ -138,7 +136,7 @@ def language_model_scores(docs: DataFrame, held_out: F.Column, weigh: F.Column,
     return scored.withColumnRenamed("id", id_col)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[tuple]:
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Of every slice: ids, folds, starts, codes, and for each code its counts and class."""
     for batch in batches:
         for i in range(batch.num_rows):
@@ -146,11 +144,11 @@ def _unpacked(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[tuple
             ids, folds, starts = (row.column(name).flatten() for name in ("ids", "folds", "starts"))
             codes = np.frombuffer(row.column("codes")[0].as_buffer(), "<i4")
             known = row.column("known").flatten()
-            code, hashes, estimate, weigh = (known.field(k).to_numpy() for k in range(4)) if len(known) else np.zeros((4, 0), np.int64)
+            code, own, estimate, weigh = (known.field(k).to_numpy() for k in range(4)) if len(known) else np.zeros((4, 0), np.int64)
             counts = np.zeros((2, codes.max() + 1), np.int64)
             counts[:, code] = estimate, weigh
             classes = np.zeros(codes.max() + 1, np.int64)
-            classes[code] = model.classes(hashes, estimate + weigh)
+            classes[code] = np.where(own >= 0, 64 + own, bits(estimate + weigh))
             yield ids, folds.to_numpy(), starts.to_numpy(), codes, counts, classes
 
 
@@ -164,11 +162,10 @@ def _contexts(classes: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> np.
 
 def _learn(model: Model, ready: DataFrame, counts: DataFrame) -> None:
     """Count class pairs on the executors and learn the weights from the sums."""
-    shared = ready.sparkSession.sparkContext.broadcast(model)
     n = 64 + len(model.own)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, folds, starts, codes, have, classes in _unpacked(batches, shared.value):
+        for _, folds, starts, codes, have, classes in _unpacked(batches):
             fold = np.repeat(folds, np.diff(starts))
             pair = _contexts(classes, starts, codes) * n + classes[codes]
             kind = np.where(fold == 1, 0, np.where(have[0][codes] > 0, 1, 2))
@@ -196,7 +193,7 @@ def _scored(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Reco
     follows = model.pairs / np.maximum(after, 1)[:, None] / np.maximum(of_class, 1)
     weights = model.weights.copy()
     weights[after == 0] = [0, 0.5, 0.5]  # a context never seen tells nothing
-    for ids, folds, starts, codes, have, classes in _unpacked(batches, model):
+    for ids, folds, starts, codes, have, classes in _unpacked(batches):
         count = have.sum(axis=0)[codes].astype(float)
         before = _contexts(classes, starts, codes)
         pair, word, uniform = weights[before].T
