@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,9 +87,15 @@ def reads_from(df: DataFrame, spark: SparkSession, path: str) -> bool:
     """Whether any input file of ``df`` lies at or below ``path``.
 
     Both sides are qualified by the file system, so ``file:///x`` and ``file:/x`` compare equal.
+    Spark names input files percent-encoded. Each folder is looked at once, not each file.
     """
-    target = qualified(spark, path) + "/"
-    for f in df.inputFiles():
-        if (qualified(spark, f) + "/").startswith(target):
+    target = qualified(spark, path)
+    names: dict[str, set[str]] = {}
+    for file in df.inputFiles():
+        folder, _, name = unquote(file).rpartition("/")
+        names.setdefault(folder, set()).add(name)
+    for folder, held in names.items():
+        folder = qualified(spark, folder)
+        if f"{folder}/".startswith(f"{target}/") or (target.startswith(f"{folder}/") and target[len(folder) + 1 :] in held):
             return True
     return False

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.context import reads_from
@@ -12,6 +12,11 @@ class UnsafeOverwriteError(ValueError):
     """The data to write is read from the folder it would replace."""
 
 
+def _file_path() -> Column:
+    """The file a row comes from, with blanks and accents as they are in its name."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
     """Text files as a table of lines, column ``value``.
 
@@ -22,7 +27,7 @@ def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataF
     df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
     value = F.regexp_replace("value", r"\r\z", "").alias("value")
     if with_file:
-        return df.select(value, F.col("_metadata.file_path").alias("file"))
+        return df.select(value, _file_path().alias("file"))
     return df.select(value)
 
 
@@ -37,7 +42,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
         F.regexp_replace("value", r"\r\z", "").alias("value"),
-        F.col("_metadata.file_path").alias("file"),
+        _file_path().alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
@@ -68,20 +73,3 @@ def write_parquet(df: DataFrame, path: str) -> None:
     if reads_from(df, df.sparkSession, path):
         raise UnsafeOverwriteError(f"{path} holds input of the data to write")
     df.write.mode("overwrite").parquet(path)
-
-
-def write_lines_by(df: DataFrame, path: str, key: str, order: str, value: str = "value") -> None:
-    """Write one text file per ``key`` below ``path``, lines in ``order``; nulls as empty lines.
-
-    The rows are range-partitioned on (key, order) and sorted inside each partition, so a
-    large key is spread over several tasks; each task writes its part of every key it holds.
-    """
-    (
-        df.select(key, order, F.coalesce(F.col(value), F.lit("")).alias("value"))
-        .repartitionByRange(key, order)
-        .sortWithinPartitions(key, order)
-        .select(key, "value")
-        .write.mode("overwrite")
-        .partitionBy(key)
-        .text(path)
-    )

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.context import shared_root
+from quarry.context import reads_from, shared_root
+from quarry.sources.files import UnsafeOverwriteError
 from quarry.sources.versioned import VersionedTable
 
 FORMAT_KEY = "quarry.format"
@@ -195,8 +196,14 @@ def reload_table(
     """Ensure the database, drop the table if present, recreate it and load ``df``.
 
     Returns the rejected rows for a delimited table. Reloading twice never doubles rows.
+    Refuses when ``df`` reads from the table itself, which would be gone before it is read.
     """
     spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        held = [described.data_type if described else None, table_properties(spark, name).get(ROOT_KEY)]
+        if any(path and reads_from(df, spark, path) for path in held):
+            raise UnsafeOverwriteError(f"{name} holds input of the data to load")
     drop_table(spark, name)
     schema = df.schema
     if fmt == "versioned":

@@ -176,10 +176,14 @@ class VersionedTable:
             *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields],
             (F.col("version") + F.lit(first - 1)).cast("long").alias("version"),
         )
+        dirs = [self._data(first + i) for i in range(n)]
+        self._refuse_committed(first)
+        for path in dirs:
+            if _exists(self.spark, path):  # left by an unfinished attempt
+                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
         out.write.partitionBy("version").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(
             f"{self.root}/data"
         )
-        dirs = [self._data(first + i) for i in range(n)]
         counts = {
             r.version: r.n
             for r in self.spark.read.parquet(f"{self.root}/data")
@@ -205,6 +209,7 @@ class VersionedTable:
             schema = T.StructType.fromJson(json.loads(entries[-1].schema))
         version = entries[-1].version + 1 if entries else 0
         path = self._data(version)
+        self._refuse_committed(version)
         # The folder is new for this version; a leftover of an unfinished commit is replaced.
         df.write.mode("overwrite").parquet(path)
         written = self.spark.read.schema(schema).parquet(path).count()
@@ -212,6 +217,11 @@ class VersionedTable:
         total = written if full or not entries else entries[-1].num_rows + written
         return self._record(version, operation, base, total, written, tag, schema)
 
+    def _refuse_committed(self, version: int) -> None:
+        """Stop before touching the data of a version that another handle has committed."""
+        if _exists(self.spark, f"{self.root}/history/{version:010d}.json"):
+            raise CommitConflictError(f"version {version} of {self.root} is already committed")
+
     def _record(
         self, version: int, operation: str, base: int, total: int, written: int, tag: str | None, schema: T.StructType
     ) -> int:

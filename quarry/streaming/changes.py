@@ -9,7 +9,7 @@ from quarry.context import load, scratch_dir
 from quarry.plans.staff import batch_winners
 from quarry.plans.tables import apply_winners
 from quarry.sources.versioned import VersionedTable
-from quarry.streaming.snapshots import run_to_end
+from quarry.streaming.snapshots import run_to_end, table_stream
 
 
 def apply_micro_batch(table: VersionedTable, work_dir: str):
@@ -44,13 +44,8 @@ def start_change_apply(changes: DataFrame, table: VersionedTable, checkpoint: st
 
 
 def staff_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = spark.read.parquet(f"{data_dir}/staff_changes.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "staff_changes.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
-    )
+    """The change feed. Its files arrive together, so that no batch is split."""
+    return table_stream(spark, data_dir, "staff_changes", files_per_trigger=None)
 
 
 def streaming_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:

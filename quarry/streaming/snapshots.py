@@ -16,6 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators.relational import latest_per_key
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """A table below ``data_dir`` as a file stream, be it one file or a folder of part files.
+
+    Without ``files_per_trigger``, all files there arrive in one micro-batch.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if file_system.getFileStatus(hadoop_path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
 def write_updates(out_path: str):
     """A ``foreachBatch`` function storing each micro-batch's updated rows under ``out_path``."""
 

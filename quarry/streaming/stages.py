@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.context import scratch_dir
 from quarry.functions import eventlog as EL
 from quarry.plans.eventlog import STAGE_KEY, stage_summary
-from quarry.streaming.snapshots import current_values, run_to_end, write_updates
+from quarry.streaming.snapshots import current_values, run_to_end, write_updates, table_stream
 
 SUMMARY_COLUMNS = [
     *STAGE_KEY,
@@ -41,13 +41,7 @@ def current_summary(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def eventlog_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = spark.read.parquet(f"{data_dir}/eventlog_lines.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "eventlog_lines.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
-    )
+    return table_stream(spark, data_dir, "eventlog_lines")
 
 
 def streaming_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:

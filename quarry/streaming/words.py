@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.context import scratch_dir
 from quarry.functions import text as T
-from quarry.streaming.snapshots import current_values, run_to_end, write_updates
+from quarry.streaming.snapshots import current_values, run_to_end, write_updates, table_stream
 
 
 def start_word_counts(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, **trigger):
@@ -35,13 +35,7 @@ def word_counts(spark: SparkSession, out_path: str) -> DataFrame:
 
 def book_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book_lines table of ``data_dir`` read as a file stream."""
-    schema = spark.read.parquet(f"{data_dir}/book_lines.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "book_lines.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
-    )
+    return table_stream(spark, data_dir, "book_lines")
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
