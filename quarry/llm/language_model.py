@@ -21,6 +21,8 @@ from quarry.llm.wordarrays import lower_ascii, sliced, words
 #: as many of them as its inverse. The others share a class with words about as frequent.
 OWN_CLASS_SHARE = 1 / 500
 SLICE_BYTES = 16 << 20
+#: Tokens that are scored at once, unless a single text has more.
+PART_TOKENS = 400_000
 EM_STEPS = 30
 END = pd.util.hash_array(np.array(["\x00end of text"], object), categorize=False)[0]
 
@@ -137,7 +139,7 @@ def language_model_scores(docs: DataFrame, held_out: F.Column, weigh: F.Column,
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Of every slice: ids, folds, starts, codes, and for each code its counts and class."""
+    """Slices in parts: ids, folds, starts, codes, and for each code its counts and class."""
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1)
@@ -149,7 +151,11 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             counts[:, code] = estimate, weigh
             classes = np.zeros(codes.max() + 1, np.int64)
             classes[code] = np.where(own >= 0, 64 + own, bits(estimate + weigh))
-            yield ids, folds.to_numpy(), starts.to_numpy(), codes, counts, classes
+            folds, starts, at = folds.to_numpy(), starts.to_numpy(), 0
+            while at < len(ids):
+                to = max(at + 1, int(np.searchsorted(starts, starts[at] + PART_TOKENS, "right")) - 1)
+                yield ids.slice(at, to - at), folds[at:to], starts[at : to + 1] - starts[at], codes[starts[at] : starts[to]], counts, classes
+                at = to
 
 
 def _contexts(classes: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> np.ndarray:
