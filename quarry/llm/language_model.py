@@ -20,7 +20,7 @@ from quarry.llm.wordarrays import lower_ascii, sliced, words
 #: Words with at least this share of all tokens are classes of their own, so there are at most
 #: as many of them as its inverse. The others share a class with words about as frequent.
 OWN_CLASS_SHARE = 1 / 500
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 12 << 20
 #: Tokens that are scored at once, unless a single text has more.
 PART_TOKENS = 400_000
 EM_STEPS = 30
