@@ -18,6 +18,8 @@ from quarry.llm.wordarrays import lower_ascii, mix, shingles, sliced, words
 SLOTS = 1 << 20
 BANDS = 20
 ROWS = 6
+#: Bits of the marks that bound how much two sets differ.
+MARK_BITS = 512
 #: Rounds that compare every member of a bucket with one central member only.
 CENTRE_ROUNDS = 2
 
@@ -78,12 +80,24 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             )
 
 
+def _marks(hashes: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    """For every text, which of ``MARK_BITS`` remainders an odd number of its shingles has.
+
+    An element that only one of two sets holds changes one bit, so the marks of two sets never
+    differ in more bits than the sets in elements.
+    """
+    n, words_each = len(starts) - 1, MARK_BITS // 64
+    places = np.repeat(np.arange(n), np.diff(starts)) * MARK_BITS + (mix(hashes) % np.uint64(MARK_BITS)).astype(np.int64)
+    odd = (np.bincount(places, minlength=n * MARK_BITS) & 1).astype(np.uint8)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * words_each), pa.array(np.packbits(odd).view(np.int64)))
+
+
 def _listed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in sliced(batch, "text"):
             hashes, starts = _sets(piece, size)
             lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(hashes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(np.diff(starts).astype(np.int64)), lists], ["id", "n", "shingles"])
+            yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(np.diff(starts).astype(np.int64)), _marks(hashes, starts), lists], ["id", "n", "marks", "shingles"])
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -98,8 +112,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
        become one, so copies cost nothing from here on.
     2. Texts that agree in a band are candidates. In every bucket all members are compared with
        a central one first; afterwards only members of different components are compared, and
-       only where the shingles that nobody else has leave room for a link. A large group of
-       near copies thus costs about as many comparisons as it has members.
+       only where the shingles that nobody else has, and marks of 512 bits that bound how much
+       two sets differ, leave room for a link. A large group of near copies thus costs about as
+       many full comparisons as it has members and links between components.
     3. Links count only once confirmed on the full sets.
 
     A text with fewer words than a shingle has its whole word sequence as its one shingle. Null
@@ -118,7 +133,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
     buckets = stored(banded.join(shared.select("band"), "band"), "buckets")
     sets = stored(
-        texts.join(buckets.select("id").distinct(), "id", "left_semi").mapInArrow(lambda b: _listed(b, shingle_words), "id long, n long, shingles array<long>").dropDuplicates(["id"]),
+        texts.join(buckets.select("id").distinct(), "id", "left_semi").mapInArrow(lambda b: _listed(b, shingle_words), "id long, n long, marks array<long>, shingles array<long>").dropDuplicates(["id"]),
         "sets",
     )
     found = _linked(buckets, sets, percent)
@@ -135,6 +150,8 @@ def _linked(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sizes = stored(sets.select("id", "n").join(own, "id", "left").select("id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common")), "sizes")
     members = stored(buckets.join(sizes, "id").where(F.expr(f"100 * common >= {percent} * n")), "members")
     room = F.expr(f"100 * least(l.common, r.common) >= {percent} * (l.n + r.n - least(l.common, r.common))")
+    differ = " + ".join(f"bit_count(l.marks[{i}] ^ r.marks[{i}])" for i in range(MARK_BITS // 64))
+    alike = F.expr(f"{100 + percent} * ({differ}) <= {100 - percent} * (l.n + r.n)")
     confirmed, found = None, None
     for turn in range(CENTRE_ROUNDS + 1):
         left = members if found is None else members.join(found.withColumnRenamed("node", "id"), "id", "left")
@@ -147,7 +164,8 @@ def _linked(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             right = outside.groupBy("band").agg(F.min_by(F.struct("id", "n", "common", "component"), F.struct(F.expr("(n - common) / n"), "id")).alias("m")).select("band", "m.*")
             pairs = left.alias("l").join(right.alias("r"), "band").where(F.expr("l.component != r.component") & room)
         else:
-            pairs = left.alias("l").join(left.alias("r"), "band").where(F.expr("l.id < r.id and l.component != r.component") & room)
+            left = left.join(sets.select("id", "marks"), "id")
+            pairs = left.alias("l").join(left.alias("r"), "band").where(F.expr("l.id < r.id and l.component != r.component") & room & alike)
         pairs = pairs.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
         one, two = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"s_{x}")) for x in "ab")
         both = pairs.join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("s_a", "s_b")))
