@@ -17,16 +17,20 @@ RADIUS = 22
 
 
 def _words(text: str) -> Column:
-    """Words between ASCII white space, A to Z lowered; null has none."""
-    lowered = F.translate(F.coalesce(F.col(text).cast("string"), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.filter(F.split(lowered, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    """Lower-case words between ASCII white space; a text without any gives one empty word."""
+    lowered = F.lower(F.coalesce(F.col(text).cast("string"), F.lit("")))
+    return F.split(F.btrim(lowered, F.lit(" \t\n\v\f\r")), r"[\x20\x09-\x0D]+")
+
+
+def _shingle(words: str, at: str) -> str:
+    """SQL for the hash of the ``SHINGLE_WORDS`` words from a place on."""
+    return f"xxhash64({', '.join(f'get({words}, {at} + {k})' for k in range(SHINGLE_WORDS))})"
 
 
 def _shingles(words: str) -> Column:
     """Hashes of all runs of ``SHINGLE_WORDS`` words, in order; empty if there are fewer words."""
     places = f"sequence(0, size({words}) - {SHINGLE_WORDS})"
-    hashed = ", ".join(f"{words}[i + {k}]" for k in range(SHINGLE_WORDS))
-    return F.expr(f"if(size({words}) < {SHINGLE_WORDS}, array(), transform({places}, i -> xxhash64({hashed})))")
+    return F.expr(f"if(size({words}) < {SHINGLE_WORDS}, array(), transform({places}, i -> {_shingle(words, 'i')}))")
 
 
 def _fingerprints(passages: DataFrame, keys: list[str]) -> DataFrame:
@@ -62,18 +66,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
        bits, so that all pairs within the radius meet, each once.
     3. The similarity of these pairs is computed on the whole weighted sets.
 
-    Words are cut at ASCII white space and compared with A to Z lowered. Null texts, texts and
+    Words are cut at ASCII white space and compared in lower case. Null texts, texts and
     items of fewer than five words match nothing. Null ids and repeated rows are carried along;
     repeated items match alike.
     """
     items = benchmark.select(F.col(item_col).alias("item"), _words(item_text_col).alias("words")).select("item", F.size("words").alias("n"), _shingles("words").alias("shingles")).where(F.size("shingles") > 0).dropDuplicates()
     items = stored(items, "items")
     known = stored(items.select("n", F.posexplode("shingles").alias("place", "s")).distinct(), "item_shingles")
-    texts = docs.select(F.struct(F.col(id_col).alias("id")).alias("doc"), _words(text_col).alias("words"))
-    placed = texts.select("doc", F.size("words").alias("length"), F.posexplode(_shingles("words")).alias("at", "s")).join(known, "s")
-    starts = placed.where("length >= 5").select("doc", F.expr("greatest(0, least(at - place, length - n))").alias("start"), "n").distinct()
-    wanted = stored(starts.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("windows")), "windows")
-    cut = texts.distinct().join(wanted, texts["doc"].eqNullSafe(wanted["doc"])).select(wanted["doc"], "words", F.explode("windows").alias("w"))
+    texts = docs.select(F.struct(F.col(id_col).alias("id")).alias("doc"), F.col(text_col).alias("text"))
+    # one row for each place, so that the hashes are part of the generated code; the last condition
+    # names the place, which keeps Spark from splitting the text a second time to check it earlier
+    places = texts.select("doc", _words("text").alias("words")).select("doc", "words", F.expr(f"explode(sequence(0, greatest(size(words) - {SHINGLE_WORDS}, 0)))").alias("at"))
+    placed = places.where(f"at + {SHINGLE_WORDS} <= size(words)").select("doc", F.size("words").alias("length"), "at", F.expr(_shingle("words", "at")).alias("s")).join(known, "s")
+    starts = placed.select("doc", F.expr("greatest(0, least(at - place, length - n))").alias("start"), "n").distinct()
+    wanted = stored(starts.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("windows")), "windows")
+    cut = texts.join(wanted, texts["doc"].eqNullSafe(wanted["doc"])).select(wanted["doc"], "text", "windows").distinct()
+    cut = cut.select("doc", _words("text").alias("words"), F.explode("windows").alias("w"))
     cut = cut.select("doc", "w.start", "w.n", F.expr("slice(words, w.start + 1, w.n)").alias("words")).select("doc", "start", "n", _shingles("words").alias("shingles"))
 
     windows = _fingerprints(cut, ["doc", "start", "n"])
