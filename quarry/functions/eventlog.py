@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # The fields of Spark listener events that the event-log jobs read.
 EVENT_SCHEMA = (
     "struct<"
+    "executionId: bigint, description: string, time: bigint, errorMessage: string, `Executor ID`: string, "
+    "Properties: struct<`spark.scheduler.pool`: string, `spark.sql.execution.id`: string>, "
     "Event: string, `App Name`: string, `App ID`: string, Timestamp: bigint, "
     "`Job ID`: int, `Submission Time`: bigint, `Completion Time`: bigint, `Stage IDs`: array<int>, "
     "`Job Result`: struct<Result: string>, "

@@ -172,6 +172,19 @@ def storage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_stale_files(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """Files that every listing shows unchanged and that are more than ``days`` days older than
+    the latest one, counted per owner and top directory."""
+    files = load(spark, data_dir, "file_listing")
+    latest, listings = F.lit(files.select(F.max("listed_at")).scalar()), files.select(F.count_distinct("listed_at")).scalar()
+    version = F.struct("length", "modification_time")
+    per_path = files.groupBy("path").agg(
+        F.count_distinct("listed_at").alias("seen"), F.min(version).alias("first"), F.max(version).alias("last"), F.max_by("owner", "listed_at").alias("owner")
+    )
+    stale = per_path.where((F.col("seen") == listings) & (F.col("first") == F.col("last")) & (F.col("last.modification_time") < latest - F.expr(f"interval {days} days")))
+    return stale.groupBy("owner", P.top_directory("path").alias("top_directory")).agg(F.count("*").alias("files"), F.sum("last.length").alias("bytes"))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------------------
@@ -231,6 +244,16 @@ UNION ALL
 SELECT listed_at, NULL AS owner, true AS is_total, count(*)::BIGINT, sum(length)::BIGINT FROM f GROUP BY 1
 """
 
+LISTING_STALE_FILES_SQL = f"""
+WITH {_FILES},
+p AS (SELECT path, arg_max(owner, listed_at) AS owner, max(length) AS length FROM f GROUP BY path
+      HAVING count(*) = (SELECT count(DISTINCT listed_at) FROM f) AND min(length) = max(length)
+         AND min(modification_time) = max(modification_time)
+         AND max(modification_time) < (SELECT max(listed_at) FROM f) - INTERVAL 90 DAY)
+SELECT owner, '/' || regexp_extract(path, '^/?([^/]*)', 1) AS top_directory, count(*)::BIGINT AS files, sum(length)::BIGINT AS bytes
+FROM p GROUP BY 1, 2
+"""
+
 LARGEST_FILES_SQL = f"""
 WITH {_LATEST} SELECT path, length, modification_time FROM l ORDER BY length DESC, path LIMIT 20
 """

@@ -22,6 +22,7 @@ from quarry.sources.tables import (
     ensure_database,
     history,
     lossy_reason,
+    own_name,
     read_table,
     reload_table,
     union_tables,
@@ -43,38 +44,39 @@ FORMAT_NAMES = [("spark", "parquet"), ("hive", "delimited"), ("delta", "versione
 # ---------------------------------------------------------------------------------------
 
 
-def load_region_tables(spark: SparkSession, feed: DataFrame, rejects_path: str) -> None:
-    """Recreate the three region tables, route the feed into them and delete region '1'
-    from the versioned one. Rows the delimited table cannot hold go to ``rejects_path``."""
+def load_region_tables(spark: SparkSession, feed: DataFrame, rejects_path: str) -> dict[str, str]:
+    """Create three region tables, route the feed into them and delete region '1' from the
+    versioned one. Rows the delimited table cannot hold go to ``rejects_path``.
+
+    Returns the tables' names by ``table_type``. Every call makes tables of its own."""
     ensure_database(spark, "raw")
+    names = {kind: own_name(name) for kind, name in REGION_TABLES.items()}
     rows = feed.select(*REGION_COLUMNS)
-    for kind, name in REGION_TABLES.items():
+    for kind, name in names.items():
         part = rows.where(F.col("table_type") == kind)
         fmt = REGION_FORMATS[kind]
         comment = DELIMITED_COMMENT if fmt == "delimited" else None
         rejected = reload_table(part, name, fmt, comment=comment)
         if rejected is not None:
             write_parquet(rejected, rejects_path)
-    versioned(spark, REGION_TABLES["delta"]).delete(F.col("region_id") == "1")
+    versioned(spark, names["delta"]).delete(F.col("region_id") == "1")
+    return names
 
 
-def region_tables_union(spark: SparkSession) -> DataFrame:
-    """All rows of the three region tables as one relation, by position."""
-    return union_tables(spark, *[REGION_TABLES[k] for k in ("spark", "hive", "delta")])
+def _loaded_regions(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    return load_region_tables(spark, load(spark, data_dir, "region_feed"), scratch_dir(spark, "region_rejects"))
 
 
 def multi_format_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the region feed into three formats, delete region '1' from the versioned table,
     and read the three tables as one relation."""
-    load_region_tables(spark, load(spark, data_dir, "region_feed"), scratch_dir(spark, "region_rejects"))
-    return region_tables_union(spark)
+    return union_tables(spark, *_loaded_regions(spark, data_dir).values())
 
 
 def region_union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (region_id, region_name) across the three tables and how many formats hold each."""
-    multi_format_union(spark, data_dir)
     return (
-        region_tables_union(spark)
+        multi_format_union(spark, data_dir)
         .groupBy("region_id", "region_name")
         .agg(F.count_distinct("table_type").cast("int").alias("formats"))
     )
@@ -82,22 +84,20 @@ def region_union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_format_except(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region ids of the Parquet table that no row of the versioned table has (nulls equal)."""
-    multi_format_union(spark, data_dir)
-    parquet_ids = read_table(spark, REGION_TABLES["spark"]).select("region_id")
-    versioned_ids = read_table(spark, REGION_TABLES["delta"]).select("region_id")
+    names = _loaded_regions(spark, data_dir)
+    parquet_ids = read_table(spark, names["spark"]).select("region_id")
+    versioned_ids = read_table(spark, names["delta"]).select("region_id")
     return parquet_ids.subtract(versioned_ids)
 
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of the versioned region table, newest first."""
-    multi_format_union(spark, data_dir)
-    return history(spark, REGION_TABLES["delta"]).select("version", "committed_at", "operation", "num_rows")
+    return history(spark, _loaded_regions(spark, data_dir)["delta"]).select("version", "committed_at", "operation", "num_rows")
 
 
 def version_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned region table as of version 1, after the delete made version 2."""
-    multi_format_union(spark, data_dir)
-    return read_table(spark, REGION_TABLES["delta"], version=1)
+    return read_table(spark, _loaded_regions(spark, data_dir)["delta"], version=1)
 
 
 def region_load_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +115,10 @@ def delimited_lossy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def delimited_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 'hive' region rows in a commented delimited table and read them back."""
     rows = load(spark, data_dir, "region_feed").where(F.col("table_type") == "hive").select(*REGION_COLUMNS)
-    rejected = reload_table(rows, "raw.regions_text", "delimited", comment=DELIMITED_COMMENT)
+    name = own_name("raw.regions_text")
+    rejected = reload_table(rows, name, "delimited", comment=DELIMITED_COMMENT)
     write_parquet(rejected, scratch_dir(spark, "regions_text_rejects"))
-    return read_table(spark, "raw.regions_text")
+    return read_table(spark, name)
 
 
 def literal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +132,7 @@ def literal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the region feed to a Parquet table one load at a time, in load order."""
     feed = load(spark, data_dir, "region_feed")
-    name = "raw.region_loads"
-    ensure_database(spark, "raw")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    name = own_name("raw.region_loads")
     create_table(spark, name, feed.schema, "parquet")
     loads = [r.load_id for r in feed.select("load_id").distinct().orderBy("load_id").collect()]
     for load_id in loads:
@@ -147,26 +146,26 @@ def insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare raw.staff with the register's schema, load the register and scan it."""
-    staff = load(spark, data_dir, "staff")
-    create_table(spark, "raw.staff", staff.schema, "parquet")
-    staff.write.insertInto("raw.staff", overwrite=True)
-    return read_table(spark, "raw.staff")
+    """Declare a staff table with the register's schema, load the register and scan it."""
+    staff, name = load(spark, data_dir, "staff"), own_name("raw.staff")
+    create_table(spark, name, staff.schema, "parquet")
+    append(staff, name)
+    return read_table(spark, name)
 
 
 def versioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty versioned staff table (version 0), append the register (version 1), scan."""
-    staff = load(spark, data_dir, "staff")
-    reload_table(staff, "raw.staff_versions", "versioned")
-    return read_table(spark, "raw.staff_versions")
+    name = own_name("raw.staff_versions")
+    reload_table(load(spark, data_dir, "staff"), name, "versioned")
+    return read_table(spark, name)
 
 
 def table_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the register into raw.staff_reload twice; the table holds it once."""
-    staff = load(spark, data_dir, "staff")
-    reload_table(staff, "raw.staff_reload", "parquet")
-    reload_table(staff, "raw.staff_reload", "parquet")
-    return read_table(spark, "raw.staff_reload")
+    """Reload the register into one table twice; the table holds it once."""
+    staff, name = load(spark, data_dir, "staff"), own_name("raw.staff_reload")
+    reload_table(staff, name, "parquet")
+    reload_table(staff, name, "parquet")
+    return read_table(spark, name)
 
 
 def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,11 +349,12 @@ GROUP BY n.n_name, o.o_orderstatus
 def ansi_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders in a Parquet table, customers in a versioned table, nations in a delimited
     table, joined and aggregated by one ANSI SQL query."""
-    reload_table(load(spark, data_dir, "orders"), "raw.orders", "parquet")
-    reload_table(load(spark, data_dir, "customer"), "raw.customer", "versioned")
-    rejected = reload_table(load(spark, data_dir, "nation"), "raw.nation", "delimited")
+    names = {table: own_name(f"raw.{table}") for table in ("orders", "customer", "nation")}
+    reload_table(load(spark, data_dir, "orders"), names["orders"], "parquet")
+    reload_table(load(spark, data_dir, "customer"), names["customer"], "versioned")
+    rejected = reload_table(load(spark, data_dir, "nation"), names["nation"], "delimited")
     write_parquet(rejected, scratch_dir(spark, "nation_rejects"))
-    return run_sql(spark, NATION_ORDERS_SQL, {"orders": "raw.orders", "customer": "raw.customer", "nation": "raw.nation"})
+    return run_sql(spark, NATION_ORDERS_SQL, names)
 
 
 # ---------------------------------------------------------------------------------------

@@ -57,6 +57,11 @@ def warehouse_root(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/quarry/warehouse/{spark.sparkContext.applicationId}"
 
 
+def own_name(name: str) -> str:
+    """A table name that no other run uses, so that a job never replaces anyone's table."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
 def _split_name(name: str) -> tuple[str | None, str]:
     parts = name.split(".")
     return (parts[0], parts[1]) if len(parts) == 2 else (None, parts[0])
@@ -153,7 +158,7 @@ def union_tables(spark: SparkSession, *names: str) -> DataFrame:
 def history(spark: SparkSession, name: str) -> DataFrame:
     """The versions of a versioned table, newest first: version, committed_at, operation,
     base_version, num_rows, rows_written, tag."""
-    return versioned(spark, name).history().drop("schema")
+    return versioned(spark, name).history().drop("schema", "folder")
 
 
 def append(df: DataFrame, name: str) -> DataFrame | None:

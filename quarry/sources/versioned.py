@@ -2,24 +2,26 @@
 
 Layout below the table's root folder:
 
-- ``data/version=<N>/``: the Parquet files written by version N. An append writes only
-  its new rows; a change (delete, update, merge, overwrite) writes the whole new state.
-  Several consecutive versions can be written by one job (``commit_versions``).
+- ``data/<attempt>/version=<N>/``: the Parquet files that one attempt wrote for version N. An
+  append writes only its new rows; a change (delete, update, merge, overwrite) writes the whole
+  new state. Several consecutive versions can be written by one job (``commit_versions``).
 - ``history/<version>.json``: one JSON row per committed version: ``version``, ``committed_at``,
   ``operation``, ``base_version`` (the last full state it builds on), ``num_rows`` (rows
   in the table as of that version), ``rows_written``, ``tag`` (caller's label, such as the
-  id of the source batch) and ``schema`` (JSON).
+  id of the source batch), ``schema`` (JSON) and ``folder`` (its data, below the root).
 
-Version N is read by scanning the data folders ``base_version .. N``. The history row is
-written after the data, by the driver, as a file that is created only if absent; a write
-that stops half way leaves a data folder no history row names, which readers ignore and
-the next commit replaces. Two writers racing for one version cannot both commit it.
+Version N is read by scanning the data folders of ``base_version .. N``. The history row is
+written after the data, by the driver, as a file that is created only if absent. Every attempt
+writes to a folder of its own, so of two writers racing for one version one commits and the
+other changes nothing; what it or a stopped write leaves behind is named by no history row and
+never read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -38,6 +40,7 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("rows_written", T.LongType(), False),
         T.StructField("tag", T.StringType(), True),
         T.StructField("schema", T.StringType(), False),
+        T.StructField("folder", T.StringType(), False),
     ]
 )
 
@@ -111,7 +114,7 @@ class VersionedTable:
             raise VersionNotFoundError(f"version {v} of {self.root} does not exist")
         entry = by_version[v]
         schema = T.StructType.fromJson(json.loads(entry.schema))
-        dirs = [self._data(k) for k in sorted(by_version) if entry.base_version <= k <= v]
+        dirs = [f"{self.root}/{by_version[k].folder}" for k in sorted(by_version) if entry.base_version <= k <= v]
         return self.spark.read.schema(schema).parquet(*dirs)
 
     def read_all(self) -> DataFrame:
@@ -126,7 +129,7 @@ class VersionedTable:
         committed = [e.version for e in entries]
         pairs = [(k, e.version) for e in entries for k in committed if e.base_version <= k <= e.version]
         members = F.broadcast(self.spark.createDataFrame(pairs, "folder long, version long"))
-        data = self.spark.read.schema(schema).parquet(*[self._data(k) for k in committed]).withColumn(
+        data = self.spark.read.schema(schema).parquet(*[f"{self.root}/{e.folder}" for e in entries]).withColumn(
             "folder", F.regexp_extract(F.col("_metadata.file_path"), r"/version=(\d+)/", 1).cast("long")
         )
         return data.join(members, "folder").drop("folder")
@@ -155,16 +158,17 @@ class VersionedTable:
 
     # -- internals -----------------------------------------------------------------------
 
-    def _data(self, version: int) -> str:
-        return f"{self.root}/data/version={version}"
+    def _new_attempt(self) -> str:
+        """A data folder, relative to the root, that no other attempt uses."""
+        return f"data/{uuid.uuid4().hex}"
 
     def commit_versions(self, df: DataFrame, operation: str, tags: list[str | None]) -> list[int]:
         """Commit ``len(tags)`` consecutive full versions written by one job.
 
         ``df`` holds the table's columns plus ``version``: 1 for the first new version, 2 for
         the next, and so on; each version's rows are its whole state. The data of all
-        versions is written first (one partitioned write, replacing folders left by an
-        unfinished earlier attempt), then one history row per version in order.
+        versions is written first (one partitioned write), then one history row per version
+        in order.
         """
         entries = self._entries()
         schema = T.StructType.fromJson(json.loads(entries[-1].schema))
@@ -176,29 +180,18 @@ class VersionedTable:
             *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields],
             (F.col("version") + F.lit(first - 1)).cast("long").alias("version"),
         )
-        dirs = [self._data(first + i) for i in range(n)]
         self._refuse_committed(first)
-        for path in dirs:
-            if _exists(self.spark, path):  # left by an unfinished attempt
-                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-        out.write.partitionBy("version").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(
-            f"{self.root}/data"
-        )
-        counts = {
-            r.version: r.n
-            for r in self.spark.read.parquet(f"{self.root}/data")
-            .where(F.col("version").between(first, first + n - 1))
-            .groupBy("version")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
-        }
+        attempt = self._new_attempt()
+        out.write.partitionBy("version").parquet(f"{self.root}/{attempt}")
+        written = self.spark.read.schema(out.schema).parquet(f"{self.root}/{attempt}")
+        counts = {r.version: r.n for r in written.groupBy("version").agg(F.count(F.lit(1)).alias("n")).collect()}
         made = []
         for i, tag in enumerate(tags):
             v = first + i
-            if not _exists(self.spark, dirs[i]):
-                # A version without rows still gets its folder, so it can be read.
-                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(dirs[i])
-            made.append(self._record(v, operation, v, counts.get(v, 0), counts.get(v, 0), tag, schema))
+            folder, rows = f"{attempt}/version={v}", counts.get(v, 0)
+            if not rows:  # a version without rows still gets its folder, so it can be read
+                self.spark.createDataFrame([], schema).write.parquet(f"{self.root}/{folder}")
+            made.append(self._record(v, operation, v, rows, rows, tag, schema, folder))
         return made
 
     def _commit(
@@ -208,27 +201,35 @@ class VersionedTable:
         if schema is None:
             schema = T.StructType.fromJson(json.loads(entries[-1].schema))
         version = entries[-1].version + 1 if entries else 0
-        path = self._data(version)
         self._refuse_committed(version)
-        # The folder is new for this version; a leftover of an unfinished commit is replaced.
-        df.write.mode("overwrite").parquet(path)
+        folder = f"{self._new_attempt()}/version={version}"
+        path = f"{self.root}/{folder}"
+        df.write.parquet(path)
         written = self.spark.read.schema(schema).parquet(path).count()
         base = version if full or not entries else entries[-1].base_version
         total = written if full or not entries else entries[-1].num_rows + written
-        return self._record(version, operation, base, total, written, tag, schema)
+        return self._record(version, operation, base, total, written, tag, schema, folder)
 
     def _refuse_committed(self, version: int) -> None:
-        """Stop before touching the data of a version that another handle has committed."""
+        """Stop before doing the work of a version that another handle has committed."""
         if _exists(self.spark, f"{self.root}/history/{version:010d}.json"):
             raise CommitConflictError(f"version {version} of {self.root} is already committed")
 
     def _record(
-        self, version: int, operation: str, base: int, total: int, written: int, tag: str | None, schema: T.StructType
+        self,
+        version: int,
+        operation: str,
+        base: int,
+        total: int,
+        written: int,
+        tag: str | None,
+        schema: T.StructType,
+        folder: str,
     ) -> int:
         """Write the history row of ``version`` (create-if-absent) and remember it."""
         entries = self._known if self._known is not None else []
         now = dt.datetime.now(dt.timezone.utc)
-        row = (version, now, operation, base, total, written, None if tag is None else str(tag), schema.json())
+        row = (version, now, operation, base, total, written, None if tag is None else str(tag), schema.json(), folder)
         record = dict(zip(HISTORY_SCHEMA.names, row))
         record["committed_at"] = now.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
         _create_file(self.spark, f"{self.root}/history/{version:010d}.json", json.dumps(record) + "\n")

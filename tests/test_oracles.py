@@ -7,7 +7,7 @@ import os
 import pytest
 
 from oracle import assert_same_rows
-from quarry.plans import eventlog, listing, staff, tables, words
+from quarry.plans import eventlog, gateway, listing, mart, staff, tables, words
 from quarry.streaming import stages as stream_stages
 from quarry.streaming import words as stream_words
 
@@ -79,6 +79,12 @@ CASES = [
     (listing.owner_usage, listing.OWNER_USAGE_SQL),
     (listing.largest_files, listing.LARGEST_FILES_SQL),
     (listing.storage_growth, listing.STORAGE_GROWTH_SQL),
+    (listing.listing_stale_files, listing.LISTING_STALE_FILES_SQL),
+    (gateway.eventlog_executor_timeline, gateway.EVENTLOG_EXECUTOR_TIMELINE_SQL),
+    (gateway.executor_idle_time, gateway.EXECUTOR_IDLE_TIME_SQL),
+    (gateway.scheduler_pool_wait, gateway.SCHEDULER_POOL_WAIT_SQL),
+    (gateway.sql_statement_report, gateway.SQL_STATEMENT_REPORT_SQL),
+    (mart.staff_mart_build, mart.STAFF_MART_BUILD_SQL),
     (stream_words.streaming_word_count, stream_words.WORD_COUNTS_SQL),
     (stream_stages.streaming_stage_summary, eventlog.EVENTLOG_STAGE_SUMMARY_SQL),
 ]

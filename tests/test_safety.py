@@ -39,6 +39,9 @@ def test_a_late_writer_leaves_a_committed_version_alone(spark, tmp_path):
     second = VersionedTable(spark, first.root)
     second.latest_version()
     first.append(spark.range(3))
+    with pytest.raises(CommitConflictError):
+        second.append(spark.range(9))
+    second._refuse_committed = lambda version: None  # as if both had looked at the same moment
     with pytest.raises(CommitConflictError):
         second.append(spark.range(9))
     assert second.refresh().read().count() == 3

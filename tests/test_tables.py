@@ -38,13 +38,14 @@ def test_region_fixture_versions(spark):
     feed = spark.createDataFrame(rows, "region_id string, region_name string, table_type string")
     from quarry.plans import tables as P
 
-    P.load_region_tables(spark, feed, scratch_dir(spark, "rejects"))
-    assert P.region_tables_union(spark).count() == 11
-    hist = [(r.version, r.operation, r.num_rows) for r in TB.versioned(spark, P.REGION_TABLES["delta"]).history().collect()]
+    names = P.load_region_tables(spark, feed, scratch_dir(spark, "rejects"))
+    P.load_region_tables(spark, feed.limit(1), scratch_dir(spark, "rejects"))  # another run changes nothing
+    assert TB.union_tables(spark, *names.values()).count() == 11
+    hist = [(r.version, r.operation, r.num_rows) for r in TB.versioned(spark, names["delta"]).history().collect()]
     assert hist == [(2, "DELETE", 3), (1, "WRITE", 4), (0, "CREATE TABLE", 0)]
-    assert TB.read_table(spark, P.REGION_TABLES["delta"], version=1).count() == 4
+    assert TB.read_table(spark, names["delta"], version=1).count() == 4
     with pytest.raises(VersionNotFoundError):
-        TB.read_table(spark, P.REGION_TABLES["delta"], version=7)
+        TB.read_table(spark, names["delta"], version=7)
 
 
 def test_versions_stay_readable_and_unfinished_write_is_ignored(spark):
@@ -55,7 +56,7 @@ def test_versions_stay_readable_and_unfinished_write_is_ignored(spark):
     t.append(spark.createDataFrame([(3, "z")], "id long, v string"))
     t.delete(F.col("id") == 1)
     # A data folder without a history row, as left by a write that stopped half way.
-    spark.createDataFrame([(9, "junk")], "id long, v string").write.parquet(f"{root}/data/{4:010d}")
+    spark.createDataFrame([(9, "junk")], "id long, v string").write.parquet(f"{root}/data/stopped/version=4")
     fresh = VersionedTable(spark, root)
     assert sorted(r.id for r in fresh.read().collect()) == [2, 3]
     assert sorted(r.id for r in fresh.read(2).collect()) == [1, 2, 3]
