@@ -22,7 +22,7 @@ from quarry.llm.wordarrays import sliced
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Pieces whose ids a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 #: Pieces of up to so many bytes are merged side by side, longer ones alone.
 SHORT = 32
 #: How many short pieces are merged side by side; their trees then fit a core's cache.
@@ -135,12 +135,6 @@ class Pieces(dict):
         self.special = {t["content"]: np.uint32(t["id"]).tobytes() for t in special}
         self.cut = re.compile("(" + "|".join(re.escape(t) for t in sorted(self.special, key=len, reverse=True)) + ")") if special else None
         self.piece, self.chunk = _piece_pattern(), re.compile(CHUNK)
-        back = {c: b for b, c in characters.items()}
-        self.bytes_of = [b""] * (1 + max([*ids.values(), *(t["id"] for t in special)]))
-        for token, i in ids.items():
-            self.bytes_of[i] = bytes(back[c] for c in token) if all(c in back for c in token) else token.encode()
-        for t in special:
-            self.bytes_of[t["id"]] = t["content"].encode()
 
     def learn(self, chunks: set[str]) -> None:
         """Find the ids of chunks not seen before."""
@@ -224,15 +218,26 @@ class Pieces(dict):
         self.learn({chunk for text in parts for part in text[::2] for chunk in part})
         return [b"".join(self.special[part] if i % 2 else b"".join(map(self.__getitem__, part)) for i, part in enumerate(text)) for text in parts]
 
-    def decode(self, packed: bytes) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def _pieces(vocabulary: str) -> Pieces:
     return Pieces(vocabulary)
 
 
+@lru_cache(maxsize=1)
+def _token_bytes(vocabulary: str) -> list[bytes]:
+    """The bytes that each id stands for; all that decoding needs of a vocabulary."""
+    described = json.loads(vocabulary)
+    ids, special = described["model"]["vocab"], described["added_tokens"]
+    back = {c: b for b, c in _byte_characters().items()}
+    found = [b""] * (1 + max([*ids.values(), *(t["id"] for t in special)]))
+    for token, i in ids.items():
+        found[i] = bytes(back[c] for c in token) if all(c in back for c in token) else token.encode()
+    for t in special:
+        found[t["id"]] = t["content"].encode()
+    return found
+
+
 def _vocabulary(spark: SparkSession, path: str | None):
     """The vocabulary file (a few MB, whatever the data), sent once to each executor."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), encoding="utf-8") as file:
@@ -272,8 +277,9 @@ def decode(tokens: DataFrame, ids_col: str = "ids", vocabulary_path: str | None
 
     @F.arrow_udf("string")
     def text(packed: pa.Array) -> pa.Array:
-        pieces = _pieces(vocabulary.value)
-        return pa.array([None if ids is None else pieces.decode(ids) for ids in (x.as_py() for x in packed)], pa.string())
+        bytes_of = _token_bytes(vocabulary.value).__getitem__
+        text_of = lambda ids: b"".join(map(bytes_of, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+        return pa.array([None if ids is None else text_of(ids) for ids in (x.as_py() for x in packed)], pa.string())
 
     return tokens.withColumn("decoded", text(F.col(ids_col)))
 
