@@ -156,6 +156,7 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
                 to = max(at + 1, int(np.searchsorted(starts, starts[at] + PART_TOKENS, "right")) - 1)
                 yield ids.slice(at, to - at), folds[at:to], starts[at : to + 1] - starts[at], codes[starts[at] : starts[to]], counts, classes
                 at = to
+        pa.default_memory_pool().release_unused()
 
 
 def _contexts(classes: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> np.ndarray:

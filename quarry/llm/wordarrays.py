@@ -45,6 +45,7 @@ def sliced(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         to = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
         yield batch.slice(at, to - at)
         at = to
+        pa.default_memory_pool().release_unused()  # workers outlive their tasks and would keep it
 
 
 def lower_ascii(texts: pa.Array) -> pa.Array:
