@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.context import bounded_broadcast, load, scratch_dir, shared_root
+from quarry.context import bounded_broadcast, load, scratch_dir
 from quarry.operators.changes import delete_where, merge, update_where
 from quarry.operators.graph import resolve_roots
 from quarry.operators.relational import average_by, latest_per_key, surplus_copies, union_all
@@ -276,9 +276,9 @@ def export_average(df: DataFrame, keys: list[str], value: str, alias: str, path:
 def average_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean age per department, published as Parquet; returns what the export folder holds.
 
-    The export replaces any earlier one at the same folder.
+    Every run exports to a folder of its own, so earlier results stay readable.
     """
-    path = f"{shared_root(spark)}/quarry/exports/department_avg_age"
+    path = scratch_dir(spark, "department_avg_age")
     return export_average(load(spark, data_dir, "staff"), ["department"], "age", "avg_age", path)
 
 

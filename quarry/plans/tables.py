@@ -323,15 +323,17 @@ def staff_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_sql(spark: SparkSession, text: str, tables: dict[str, str]) -> DataFrame:
     """Run an ANSI-mode SQL query over catalog tables of any format.
 
-    Each entry of ``tables`` maps the name used in the query to a catalog table; the table
-    is read through ``read_table`` (latest version, typed columns) and exposed as a
-    temporary view under that name.
+    The text names a table in braces, as in ``FROM {orders} o``; ``tables`` maps these names to
+    catalog tables, which are read through ``read_table`` (latest version, typed columns). The
+    session's settings and temporary views stay as they were.
     """
-    if spark.conf.get("spark.sql.ansi.enabled", "true").lower() != "true":
-        spark.conf.set("spark.sql.ansi.enabled", "true")
-    for view, table in tables.items():
-        read_table(spark, table).createOrReplaceTempView(view)
-    return spark.sql(text)
+    held = {name: read_table(spark, table) for name, table in tables.items()}
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    try:
+        return spark.sql(text, **held)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
 
 
 # Revenue and order counts per nation and order status, over one table of each format.
@@ -339,9 +341,9 @@ NATION_ORDERS_SQL = """
 SELECT n.n_name AS nation, o.o_orderstatus AS status,
        count(*) AS orders, count(DISTINCT c.c_custkey) AS customers,
        sum(CAST(o.o_totalprice AS DECIMAL(18, 2))) AS revenue
-FROM orders o
-JOIN customer c ON o.o_custkey = c.c_custkey
-JOIN nation n ON c.c_nationkey = n.n_nationkey
+FROM {orders} o
+JOIN {customer} c ON o.o_custkey = c.c_custkey
+JOIN {nation} n ON c.c_nationkey = n.n_nationkey
 GROUP BY n.n_name, o.o_orderstatus
 """
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -41,6 +42,8 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if v is pd.NaT:
         return None
+    if type(v) is dt.date:  # DuckDB hands dates to pandas as midnight
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 

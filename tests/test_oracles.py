@@ -7,7 +7,7 @@ import os
 import pytest
 
 from oracle import assert_same_rows
-from quarry.plans import eventlog, gateway, listing, mart, staff, tables, words
+from quarry.plans import daily, eventlog, gateway, listing, mart, staff, tables, words
 from quarry.streaming import stages as stream_stages
 from quarry.streaming import words as stream_words
 
@@ -84,6 +84,7 @@ CASES = [
     (gateway.executor_idle_time, gateway.EXECUTOR_IDLE_TIME_SQL),
     (gateway.scheduler_pool_wait, gateway.SCHEDULER_POOL_WAIT_SQL),
     (gateway.sql_statement_report, gateway.SQL_STATEMENT_REPORT_SQL),
+    (daily.daily_change_table, daily.DAILY_CHANGE_TABLE_SQL),
     (mart.staff_mart_build, mart.STAFF_MART_BUILD_SQL),
     (stream_words.streaming_word_count, stream_words.WORD_COUNTS_SQL),
     (stream_stages.streaming_stage_summary, eventlog.EVENTLOG_STAGE_SUMMARY_SQL),
@@ -97,6 +98,7 @@ def test_matches_reference_sql(spark, data_root, job, sql):
 
 
 ODD = [
+    (daily.daily_change_table, daily.DAILY_CHANGE_TABLE_SQL),
     (words.word_frequency, words.WORD_FREQUENCY_SQL),
     (words.duplicate_lines, words.DUPLICATE_LINES_SQL),
     (staff.merge_first_batch, staff.MERGE_FIRST_BATCH_SQL),
