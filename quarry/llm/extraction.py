@@ -105,8 +105,9 @@ def style_tree(pages: DataFrame) -> DataFrame:
     """(host, path, importance) of the branches of each site, from ``pages`` (host, html).
 
     The pages of a host are merged by path. A branch's importance is the entropy of its looks
-    and texts over the pages that have it, divided by the largest possible one. Branches inside
-    an article or main element are the content by definition and need no estimate.
+    and texts over the pages that have it, divided by the largest possible one. Pages of a host
+    with the same blocks count once, so copies don't make their content look like boilerplate.
+    Branches inside an article or main element are the content by definition and need no estimate.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,15 +116,16 @@ def style_tree(pages: DataFrame) -> DataFrame:
                 rows = []
                 for host, page in zip(piece.column("host").to_pylist(), piece.column("html").to_pylist()):
                     branches: dict[str, list[str]] = {}
-                    for block in blocks(page or ""):
-                        if not block.main:
-                            branches.setdefault(block.path, []).append(block.text)
-                    rows += [(host, path, "\n".join(texts)) for path, texts in branches.items()]
-                hosts, paths, texts = zip(*rows) if rows else ((), (), ())
-                hashed = pd.util.hash_array(np.array(texts, object), categorize=False).view(np.int64) if rows else np.zeros(0, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(hashed)], ["host", "path", "feature"])
-
-    seen = pages.mapInArrow(features, "host string, path string, feature long").groupBy("host", "path", "feature").agg(F.count("*").alias("n"))
+                    found = [block for block in blocks(page or "") if not block.main]
+                    for block in found:
+                        branches.setdefault(block.path, []).append(block.text)
+                    content = "\n".join(part for block in found for part in block[:2])
+                    rows += [(host, path, "\n".join(texts), content) for path, texts in branches.items()]
+                hosts, paths, *texts = zip(*rows) if rows else ((), (), (), ())
+                hashed = [pd.util.hash_array(np.array(column, object), categorize=False).view(np.int64) if rows else np.zeros(0, np.int64) for column in texts]
+                yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), *map(pa.array, hashed)], ["host", "path", "feature", "content"])
+
+    seen = pages.mapInArrow(features, "host string, path string, feature long, content long").distinct().groupBy("host", "path", "feature").agg(F.count("*").alias("n"))
     entropy = F.expr("(log2(sum(n)) - sum(n * log2(n)) / sum(n)) / log2(sum(n))")
     return seen.groupBy("host", "path").agg(F.sum("n").alias("pages"), entropy.alias("importance")).where(F.col("pages") >= MIN_PAGES).drop("pages")
 

@@ -47,3 +47,12 @@ def test_main_text_leaves_out_boilerplate(spark):
     assert rows[4] == "Head & more Onebold line two Three <x> 1 < 2"
     assert (rows[2], rows[3], rows[None]) == ("", "", "plain")
     assert all(rows[i] == f"Story {i}" for i in range(10, 20))
+
+
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    story = lambda i: f"<div class=top>Same on all</div><div class=story>Story {i}</div>"
+    copies = [(i, f"http://copied.example/{i}", story(0), 1) for i in range(4)]
+    mixed = [(i, f"http://mixed.example/{i}", story(max(i, 80)), 1) for i in range(10, 100)]
+    rows = {r.page_id: r.text for r in extraction.main_text(spark.createDataFrame(copies + mixed, PAGES)).collect()}
+    assert all(rows[i] == "Same on all Story 0" for i in range(4))
+    assert all(rows[i] == f"Story {max(i, 80)}" for i in range(10, 100))
