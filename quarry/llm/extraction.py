@@ -44,7 +44,6 @@ class Block(NamedTuple):
 
     path: str
     text: str
-    main: bool
 
 
 def blocks(page: str) -> list[Block]:
@@ -53,10 +52,10 @@ def blocks(page: str) -> list[Block]:
     stack = [("", "", False, False)]  # tag, path, noise, inside a landmark
 
     def close() -> None:
-        _, path, noise, main = stack[-1]
+        _, path, noise, _ = stack[-1]
         text = "" if noise else " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(path, text, main))
+            found.append(Block(path, text))
         parts.clear()
 
     at = 0
@@ -107,7 +106,6 @@ def style_tree(pages: DataFrame) -> DataFrame:
     The pages of a host are merged by path. A branch's importance is the entropy of its looks
     and texts over the pages that have it, divided by the largest possible one. Pages of a host
     with the same blocks count once, so copies don't make their content look like boilerplate.
-    Branches inside an article or main element are the content by definition and need no estimate.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,10 +114,10 @@ def style_tree(pages: DataFrame) -> DataFrame:
                 rows = []
                 for host, page in zip(piece.column("host").to_pylist(), piece.column("html").to_pylist()):
                     branches: dict[str, list[str]] = {}
-                    found = [block for block in blocks(page or "") if not block.main]
+                    found = blocks(page or "")
                     for block in found:
                         branches.setdefault(block.path, []).append(block.text)
-                    content = "\n".join(part for block in found for part in block[:2])
+                    content = "\n".join(part for block in found for part in block)
                     rows += [(host, path, "\n".join(texts), content) for path, texts in branches.items()]
                 hosts, paths, *texts = zip(*rows) if rows else ((), (), (), ())
                 hashed = [pd.util.hash_array(np.array(column, object), categorize=False).view(np.int64) if rows else np.zeros(0, np.int64) for column in texts]
@@ -149,7 +147,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
                 texts = []
                 for page, branches in zip(piece.column("html").to_pylist(), piece.column("low").to_pylist()):
                     gone = set(branches or ())
-                    texts.append(" ".join(block.text for block in blocks(page or "") if block.main or block.path not in gone))
+                    texts.append(" ".join(block.text for block in blocks(page or "") if block.path not in gone))
                 yield pa.RecordBatch.from_arrays([piece.column("id"), piece.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
     kind = rows.schema["id"].dataType.simpleString()

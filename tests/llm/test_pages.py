@@ -56,3 +56,9 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     rows = {r.page_id: r.text for r in extraction.main_text(spark.createDataFrame(copies + mixed, PAGES)).collect()}
     assert all(rows[i] == "Same on all Story 0" for i in range(4))
     assert all(rows[i] == f"Story {max(i, 80)}" for i in range(10, 100))
+
+
+def test_repeated_blocks_inside_the_main_element_go(spark):
+    pages = [(i, f"http://site.example/{i}", f"<main><div class=info>Same on all</div><article><p>Story {i}</p></article></main>", 1) for i in range(8)]
+    rows = {r.page_id: r.text for r in extraction.main_text(spark.createDataFrame(pages, PAGES)).collect()}
+    assert rows == {i: f"Story {i}" for i in range(8)}
