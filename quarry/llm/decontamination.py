@@ -29,6 +29,21 @@ def _shingles(words: str) -> Column:
     return F.expr(f"if(size({words}) < {SHINGLE_WORDS}, array(), transform({places}, i -> xxhash64({hashed})))")
 
 
+def _starts() -> Column:
+    """First words of the windows of ``n`` words that hold enough of the places ``at``.
+
+    A text of ``length`` words that is shorter than the window is one window. With a and b
+    shingles, of which c are common, c / (a + b - c) reaches the similarity only if c is at
+    least ``need``. Every run of ``need`` places gives the starts from which a window covers it;
+    those up to the place before the run belong to earlier runs.
+    """
+    size = f"(least(length, n) - {SHINGLE_WORDS - 1})"
+    need = f"cast(ceil({PERCENT} * ({size} + n - {SHINGLE_WORDS - 1}) / {100 + PERCENT}) as int)"
+    low = f"greatest(0, at[i + {need} - 1] - {size} + 1, if(i = 0, 0, at[greatest(i, 1) - 1] + 1))"
+    runs = f"transform(sequence(0, size(at) - {need}), i -> struct({low} as low, least(at[i], greatest(length - n, 0)) as high))"
+    return F.expr(f"if(size(at) < {need}, array(), flatten(transform(filter({runs}, r -> r.low <= r.high), r -> sequence(r.low, r.high))))")
+
+
 def _fingerprints(passages: DataFrame, keys: list[str]) -> DataFrame:
     """Add to each passage (keys, shingles) its SimHash and its weighted set of shingles.
 
@@ -56,8 +71,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     A window of as many words as the item has matches if the weighted Jaccard similarity of
     their five-word shingles is at least 0.8.
 
-    1. Windows are laid wherever a document shares a shingle with an item, since no other
-       window can reach the similarity: as long as the item, and placed as the shingle is.
+    1. Windows as long as an item are laid at every place where enough of their shingles are
+       found in items of that length, in any order. No other window can reach the similarity.
     2. Windows and items get SimHash fingerprints. Both are looked up by the blocks of their
        bits, so that all pairs within the radius meet, each once.
     3. The similarity of these pairs is computed on the whole weighted sets.
@@ -68,25 +83,28 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """
     items = benchmark.select(F.col(item_col).alias("item"), _words(item_text_col).alias("words")).select("item", F.size("words").alias("n"), _shingles("words").alias("shingles")).where(F.size("shingles") > 0).dropDuplicates()
     items = stored(items, "items")
-    known = stored(items.select("n", F.posexplode("shingles").alias("place", "s")).distinct(), "item_shingles")
+    known = stored(items.select("n", F.explode("shingles").alias("s")).distinct(), "item_shingles")
     texts = docs.select(F.struct(F.col(id_col).alias("id")).alias("doc"), _words(text_col).alias("words"))
     placed = texts.select("doc", F.size("words").alias("length"), F.posexplode(_shingles("words")).alias("at", "s")).join(known, "s")
-    starts = placed.where("length >= 5").select("doc", F.expr("greatest(0, least(at - place, length - n))").alias("start"), "n").distinct()
+    starts = placed.where("length >= 5").groupBy("doc", "length", "n").agg(F.sort_array(F.collect_set("at")).alias("at")).select("doc", F.explode(_starts()).alias("start"), "n").distinct()
     wanted = stored(starts.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("windows")), "windows")
     cut = texts.distinct().join(wanted, texts["doc"].eqNullSafe(wanted["doc"])).select(wanted["doc"], "words", F.explode("windows").alias("w"))
     cut = cut.select("doc", "w.start", "w.n", F.expr("slice(words, w.start + 1, w.n)").alias("words")).select("doc", "start", "n", _shingles("words").alias("shingles"))
 
-    windows = _fingerprints(cut, ["doc", "start", "n"])
-    index = _fingerprints(items, ["item", "n"])
+    windows = stored(_fingerprints(cut, ["doc", "start", "n"]), "window_prints")
+    index = stored(_fingerprints(items, ["item", "n"]).withColumn("key", F.xxhash64("item", "n")), "item_prints")
     blocks = _blocks()
     keys = F.array(*[F.expr(f"shiftrightunsigned(print, {first}) & {mask}L") for first, mask in blocks])
-    left = windows.select("*", F.posexplode(keys).alias("block", "bits")).alias("l")
-    right = stored(index.select("*", F.posexplode(keys).alias("block", "bits")), "item_blocks").alias("r")
+    # the sets are many times larger than the fingerprints, so they join the pairs later
+    left = windows.select("doc", "start", "n", "print", F.posexplode(keys).alias("block", "bits")).alias("l")
+    right = stored(index.select("key", "n", "print", F.posexplode(keys).alias("block", "bits")), "item_blocks").alias("r")
     earlier = " and ".join(f"({k} >= l.block or (shiftrightunsigned(l.print ^ r.print, {first}) & {mask}L) != 0)" for k, (first, mask) in enumerate(blocks))
     near = left.join(right, F.expr(f"l.n = r.n and l.block = r.block and l.bits = r.bits and bit_count(l.print ^ r.print) <= {RADIUS} and {earlier}"))
+    near = near.select("l.doc", "l.start", "l.n", "r.key").alias("p").join(index.alias("r"), "key")
+    near = near.join(windows.alias("l"), F.expr("p.doc <=> l.doc and p.start = l.start and p.n = l.n"))
     common = F.size(F.array_intersect("l.weighted", "r.weighted"))
     similarity = common / (F.size("l.weighted") + F.size("r.weighted") - common)
-    found = near.select("doc.id", "item", "start", F.col("l.n").alias("n_words"), similarity.alias("similarity")).where(F.col("similarity") >= PERCENT / 100)
+    found = near.select("l.doc.id", "r.item", "l.start", F.col("l.n").alias("n_words"), similarity.alias("similarity")).where(F.col("similarity") >= PERCENT / 100)
     return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), F.col("start").alias("start_word"), "n_words", "similarity")
 
 
