@@ -11,7 +11,7 @@ from quarry.llm.components import components, stored
 
 #: Lines are alike if so many inserted, deleted or replaced characters turn one into the other.
 EDITS = 2
-#: Shorter lines are left alone: a few edits would turn one into any other.
+#: Shorter lines are alike only if they are equal: a few edits would turn one into any other.
 MIN_CHARS = 20
 #: Letters whose numbers in two lines, each kept in three bits, tell most pairs apart.
 LETTERS = "abcdefghijklmnoprstuw"
@@ -90,30 +90,34 @@ def mostly_intact(one: str, two: str, edits: int = EDITS) -> Column:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """One row for each line of at least ``min_chars`` characters: (id, line_no, first_id,
-    first_line_no, n_links, kept).
+    """One row for each line: (id, line_no, first_id, first_line_no, n_links, kept).
 
-    Lines are alike if they are equal or at most ``edits`` character edits apart; alike lines,
-    and those alike to them in turn, form a class. ``first_id`` and ``first_line_no`` (from 0)
+    Lines are alike if they are equal or, from ``min_chars`` characters on, at most ``edits``
+    character edits apart; alike lines, and those alike to them in turn, form a class. ``first_id`` and ``first_line_no`` (from 0)
     name the first line of the class, the only one that is kept. ``n_links`` is the number of
     other texts within ``edits`` of the line's own.
 
     Equal lines count once in the search, however many there are. Lines are told apart by a
-    64-bit hash. Texts are cut at line feeds. Null texts and shorter lines give no rows; a null
-    id sorts first; rows that repeat an id and a text repeat its lines.
+    64-bit hash. Texts are cut at line feeds. Null texts give no rows; a null id sorts first; rows
+    that repeat an id and a text repeat its lines.
     """
+    return _classed_lines(docs, id_col, text_col, edits, min_chars).drop("long")
+
+
+def _classed_lines(docs: DataFrame, id_col: str, text_col: str, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """``repeated_lines``, and whether each line is ``long`` enough to be compared by edits."""
     texts = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("line_no", "line"))
-    texts = texts.where(F.length("line") >= max(min_chars, edits + 1)).withColumn("key", F.xxhash64("line"))
-    links = _links(texts, edits)
+    texts = texts.withColumn("key", F.xxhash64("line")).withColumn("long", F.length("line") >= max(min_chars, edits + 1))
+    links = _links(texts.where("long"), edits)
     found = components(links)
     degree = links.select("a").union(links.select("b")).groupBy("a").agg(F.count("*").alias("n_links"))
     classes = stored(found.join(degree, F.col("node") == F.col("a")).select(F.col("node").alias("key"), "component_id", "n_links"), "classes")
-    places = texts.select("id", "line_no", "key").join(classes, "key", "left").select("id", "line_no", F.coalesce("component_id", "key").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    places = texts.select("id", "line_no", "long", "key").join(classes, "key", "left").select("id", "line_no", "long", F.coalesce("component_id", "key").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     first = places.groupBy("class").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("members")).where("members > 1")
     joined = places.join(first, "class", "left")
     own = F.struct("id", "line_no")
     first = F.coalesce("first", own)
-    return joined.select(F.col("id").alias(id_col), "line_no", first["id"].alias("first_id"), first["line_no"].alias("first_line_no"), "n_links", first.eqNullSafe(own).alias("kept"))
+    return joined.select(F.col("id").alias(id_col), "line_no", first["id"].alias("first_id"), first["line_no"].alias("first_line_no"), "n_links", first.eqNullSafe(own).alias("kept"), "long")
 
 
 def _links(texts: DataFrame, edits: int) -> DataFrame:
@@ -141,7 +145,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     A document that had long lines and loses all of them has nothing of its own left and goes.
     """
-    lines = repeated_lines(docs, id_col, text_col)
+    lines = _classed_lines(docs, id_col, text_col).where("long")
     gone = lines.groupBy(F.col(id_col).alias("_id")).agg(F.collect_set(F.expr("if(kept, null, line_no)")).alias("_gone"), F.max("kept").alias("_some")).where(F.size("_gone") > 0)
     left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
     joined = docs.join(gone, docs[id_col] == gone["_id"], "left").where("_some is null or _some")
@@ -149,5 +153,5 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The longer lines of all documents: class, links and whether the line is kept."""
+    """The lines of all documents: class, links and whether the line is kept."""
     return repeated_lines(load(spark, data_dir, "documents"))
