@@ -141,14 +141,15 @@ def _links(texts: DataFrame, edits: int) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without lines that an earlier document or line holds, other columns as they are.
+    """``docs`` without long lines that an earlier document or line holds, other columns as they are.
 
-    A document that had long lines and loses all of them has nothing of its own left and goes.
+    Short lines stay, since lists, verse and code need them. A document that loses lines goes if
+    no line with a letter or digit is left, or if all its lines, short ones included, are repeats.
     """
-    lines = _classed_lines(docs, id_col, text_col).where("long")
-    gone = lines.groupBy(F.col(id_col).alias("_id")).agg(F.collect_set(F.expr("if(kept, null, line_no)")).alias("_gone"), F.max("kept").alias("_some")).where(F.size("_gone") > 0)
+    lines = _classed_lines(docs, id_col, text_col)
+    gone = lines.groupBy(F.col(id_col).alias("_id")).agg(F.collect_set(F.expr("if(kept or not long, null, line_no)")).alias("_gone"), F.max("kept").alias("_some")).where(F.size("_gone") > 0)
     left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    joined = docs.join(gone, docs[id_col] == gone["_id"], "left").where("_some is null or _some")
+    joined = docs.join(gone, docs[id_col] == gone["_id"], "left").where(F.col("_gone").isNull() | (F.col("_some") & left.rlike(r"[\p{L}\p{N}]")))
     return joined.withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(left)).select(docs.columns)
 
 
