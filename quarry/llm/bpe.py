@@ -238,13 +238,18 @@ def _token_bytes(vocabulary: str) -> list[bytes]:
     return found
 
 
+def _text(ids: bytes, bytes_of: list[bytes]) -> str:
+    """The text of packed ids."""
+    return b"".join(map(bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 def _vocabulary(spark: SparkSession, path: str | None):
     """The vocabulary file (a few MB, whatever the data), sent once to each executor."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary_path: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary_path: str | None = None, decoded_col: str | None = None) -> DataFrame:
     """Token ids of every whole text: (id, n_tokens, ids), one row for each row of ``docs``.
 
     ``ids`` packs the ids as little-endian unsigned 32-bit integers. Each text is cut into
@@ -252,6 +257,7 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", voca
     recognised. Null and empty texts have no tokens; null ids and repeated rows are carried
     along; other columns are left out. ``vocabulary_path`` is a tokenizer description in JSON
     with byte-level BPE, by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    ``decoded_col`` names a further column for what ``decode`` would give, found in the same pass.
     """
     vocabulary = _vocabulary(docs.sparkSession, vocabulary_path)
 
@@ -260,11 +266,15 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", voca
         for batch in batches:
             for piece in sliced(batch, "text", SLICE_BYTES):
                 ids = pieces.encode([text or "" for text in piece.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"])
+                columns = {"id": piece.column("id"), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()), "ids": pa.array(ids, pa.binary())}
+                if decoded_col:
+                    columns["decoded"] = pa.array([_text(x, _token_bytes(vocabulary.value)) for x in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, n_tokens long, ids binary").withColumnRenamed("id", id_col)
+    found = texts.mapInArrow(run, f"id {kind}, n_tokens long, ids binary{', decoded string' if decoded_col else ''}")
+    return found.withColumnsRenamed({"id": id_col, "decoded": decoded_col or "decoded"})
 
 
 def decode(tokens: DataFrame, ids_col: str = "ids", vocabulary_path: str | None = None) -> DataFrame:
@@ -277,9 +287,8 @@ def decode(tokens: DataFrame, ids_col: str = "ids", vocabulary_path: str | None
 
     @F.arrow_udf("string")
     def text(packed: pa.Array) -> pa.Array:
-        bytes_of = _token_bytes(vocabulary.value).__getitem__
-        text_of = lambda ids: b"".join(map(bytes_of, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-        return pa.array([None if ids is None else text_of(ids) for ids in (x.as_py() for x in packed)], pa.string())
+        bytes_of = _token_bytes(vocabulary.value)
+        return pa.array([None if ids is None else _text(ids, bytes_of) for ids in (x.as_py() for x in packed)], pa.string())
 
     return tokens.withColumn("decoded", text(F.col(ids_col)))
 

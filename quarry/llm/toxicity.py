@@ -122,14 +122,14 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     share = training_rows / max(known.count(), 1)
     if share < 1:
         known = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(known), "id").select("id", "label", "text")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(known), "id").select(F.xxhash64("id").alias("id"), "label", "text")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in sliced(batch, "text"):
                 hashes, rows = terms(piece.column("text"))
                 starts = np.searchsorted(rows, np.arange(piece.num_rows + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([piece.column("id").cast(pa.int64()), piece.column("label"), pa.ListArray.from_arrays(pa.array(starts), pa.array(hashes.view(np.int64)))], ["id", "label", "terms"])
+                yield pa.RecordBatch.from_arrays([piece.column("id"), piece.column("label"), pa.ListArray.from_arrays(pa.array(starts), pa.array(hashes.view(np.int64)))], ["id", "label", "terms"])
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, pa.schema([("id", pa.int64()), ("label", pa.int32()), ("terms", pa.list_(pa.int64()))])).sort_by("id").combine_chunks()
@@ -148,7 +148,7 @@ def scorer(spark: SparkSession, model: Model) -> Callable[[F.Column], F.Column]:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        pieces = sliced(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE_BYTES // 2)
+        pieces = sliced(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE_BYTES // 8)
         return pa.array(np.concatenate([np.zeros(0), *(predict(shared.value, piece.column("text")) for piece in pieces)]))
 
     return score

@@ -172,7 +172,7 @@ def scorer(spark: SparkSession, model: Model) -> Callable[[F.Column], F.Column]:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        pieces = sliced(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE_BYTES // 2)
+        pieces = sliced(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE_BYTES // 8)
         return pa.array(np.concatenate([np.zeros(0), *(predict(shared.value, piece.column("text")) for piece in pieces)]))
 
     return score
