@@ -15,6 +15,18 @@ from quarry.llm import bpe, decontamination, lines, neardup, toxicity
 from quarry.llm.components import stored
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and that column's name.
+
+    Stages tell rows apart by it, so that rows without an id, of one id or quite equal get decisions
+    of their own. The rows are stored, so that a repeated task can't number them anew.
+    """
+    name = "_row"
+    while name in docs.columns:
+        name = f"_{name}"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "rows"), name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model trained on ``labels`` doesn't find toxic."""
     model = toxicity.train(docs, load(spark, data_dir, "labels"))
@@ -22,25 +34,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one holds; those left with nothing go."""
-    return lines.without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without lines that an earlier row holds; those left with nothing go."""
+    rows, row = numbered(docs)
+    return lines.without_repeated_lines(rows, row).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, with the smallest id, of each group of near copies."""
-    copies = neardup.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    """One document, the first in the table, of each group of near copies."""
+    rows, row = numbered(docs)
+    copies = neardup.near_duplicates(rows, row).where(F.col(row) != F.col("component_id")).select(row)
+    return rows.join(stored(copies, "copies"), row, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of ``benchmark``."""
-    found = decontamination.contamination(docs, load(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(found, "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    rows, row = numbered(docs)
+    found = decontamination.contamination(rows, load(spark, data_dir, "benchmark"), row).select(row).distinct()
+    return rows.join(stored(found, "contaminated"), row, "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Packed token ids of every document, and the text they decode to."""
-    return bpe.decode(bpe.encode(docs))
+    return bpe.encode(docs, decoded_col="decoded")
 
 
 STAGES = [
