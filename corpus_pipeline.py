@@ -15,15 +15,20 @@ from quarry.llm import bpe, decontamination, lines, neardup, toxicity
 from quarry.llm.components import stored
 
 
+def unused(name: str, docs: DataFrame) -> str:
+    """A column name that ``docs`` doesn't have."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
+
+
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a number for each row, and that column's name.
 
     Stages tell rows apart by it, so that rows without an id, of one id or quite equal get decisions
     of their own. The rows are stored, so that a repeated task can't number them anew.
     """
-    name = "_row"
-    while name in docs.columns:
-        name = f"_{name}"
+    name = unused("_row", docs)
     return stored(docs.withColumn(name, F.monotonically_increasing_id()), "rows"), name
 
 
@@ -48,9 +53,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of ``benchmark``."""
-    rows, row = numbered(docs)
-    found = decontamination.contamination(rows, load(spark, data_dir, "benchmark"), row).select(row).distinct()
-    return rows.join(stored(found, "contaminated"), row, "left_anti").select(docs.columns)
+    name = unused("_key", docs)
+    keyed = docs.withColumn(name, F.struct("doc_id", F.xxhash64("text")))  # ids may be missing or repeated
+    found = decontamination.contamination(keyed, load(spark, data_dir, "benchmark"), name).select(name).distinct()
+    return keyed.join(stored(found, "contaminated"), name, "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
