@@ -1,6 +1,7 @@
 """Parsing Spark application event logs (JSON lines) with an explicit event schema.
 
-Each line is parsed once, into a variant (``try_parse_json``), and cast to ``EVENT_SCHEMA``;
+Each line is parsed into a variant (``try_parse_json``) and cast to ``EVENT_SCHEMA``; the few
+lines that a variant can't hold, such as objects that repeat a key, are read by ``from_json``;
 fields that are absent or of another type read as null. A line counts as an event when it
 is one complete JSON object whose ``Event`` field is a string. Rejected lines are
 classified as ``blank`` (empty or white space), ``malformed`` (not one complete JSON object,
@@ -48,42 +49,67 @@ def app_id(log_path: Column | str = "log_path") -> Column:
     return F.when(p.contains("eventlog_v2_"), F.regexp_extract(p, r"eventlog_v2_([^/]*)", 1)).otherwise(single)
 
 
-def _with_variant(lines: DataFrame, line: str) -> DataFrame:
-    """Add ``_v``, the line parsed once into a variant (null when it is not valid JSON).
+# No limit on the length of a text, and only what the JSON standard allows.
+_STRICT = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    The parse runs inside a generator, whose output later filters cannot be rewritten
-    into, so every line is parsed exactly once and after any repartitioning of the scan.
+
+def _parsed(lines: DataFrame, line: str) -> DataFrame:
+    """Add ``_v``, the line parsed once into a variant, and ``_o`` for lines that this refuses.
+
+    Both read the line in brackets, as a list: a line that goes on behind its object then isn't
+    valid, or makes a list of several. A variant holds no object that repeats a key, and none beyond
+    a certain size; for these, ``_o`` keeps the field ``Event`` only.
+
+    Both run inside generators, whose output later filters cannot be rewritten into, so every
+    line is parsed exactly once and after any repartitioning of the scan.
     """
-    return lines.select("*", F.explode(F.array(F.expr(f"try_parse_json(`{line}`)"))).alias("_v"))
+    wrapped = F.concat(F.lit("["), F.col(line), F.lit("]"))
+    first = lines.select("*", F.explode(F.array(F.try_parse_json(wrapped))).alias("_v"))
+    listed = F.from_json(wrapped, "array<struct<Event: variant>>", _STRICT)
+    return first.select("*", F.explode(F.array(F.when(F.col("_v").isNull(), listed))).alias("_o"))
 
 
 def _status(line: str) -> Column:
     raw = F.col(line)
-    kind = F.expr("schema_of_variant(variant_get(_v, '$.Event'))")
+    kind = F.expr("coalesce(schema_of_variant(variant_get(_v, '$[0].Event')), schema_of_variant(get(_o, 0).Event), '')")
     return (
         F.when(F.regexp_like(raw, F.lit(r"^\s*$")), "blank")
         .when(
-            F.col("_v").isNull() | ~F.regexp_like(raw, F.lit(r"^\s*\{")) | ~F.regexp_like(raw, F.lit(r"\}\s*$")),
+            F.expr("(_v IS NULL AND coalesce(size(_o), 0) != 1) OR variant_get(_v, '$[1]') IS NOT NULL")
+            | ~F.regexp_like(raw, F.lit(r"^\s*\{"))
+            | ~F.regexp_like(raw, F.lit(r"\}\s*$")),
             "malformed",
         )
-        .when(F.coalesce(kind, F.lit("")) != "STRING", "no_event")
+        .when(kind != "STRING", "no_event")
         .otherwise("event")
     )
 
 
+def _event(line: str) -> Column:
+    """The typed fields of a parsed line."""
+    typed = F.expr(f"try_variant_get(_v, '$[0]', '{EVENT_SCHEMA}')")
+    return F.when(F.col("_v").isNotNull(), typed).otherwise(F.from_json(F.col(line), EVENT_SCHEMA, _STRICT))
+
+
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``app_id``, ``status`` ('event', 'blank', 'malformed', 'no_event') and ``e``, the
     parsed event (null unless ``status`` is 'event'), keeping the input columns."""
-    parsed = _with_variant(lines, line).withColumn("status", _status(line))
+    parsed = _parsed(lines, line).withColumn("status", _status(line))
     return (
-        parsed.withColumn(
-            "e", F.when(F.col("status") == "event", F.expr(f"try_variant_get(_v, '$', '{EVENT_SCHEMA}')"))
-        )
+        parsed.withColumn("e", F.when(F.col("status") == "event", _event(line)))
         .withColumn("app_id", app_id("log_path") if "log_path" in lines.columns else F.lit(None))
-        .drop("_v")
+        .drop("_v", "_o")
     )
 
 
+def name_events(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``status``, as ``parse_lines`` does, and ``event``, the event's name (null unless ``status``
+    is 'event'), without reading the other fields."""
+    named = F.expr("coalesce(variant_get(_v, '$[0].Event', 'string'), cast(get(_o, 0).Event as string))")
+    parsed = _parsed(lines, line).withColumn("status", _status(line))
+    return parsed.withColumn("event", F.when(F.col("status") == "event", named)).drop("_v", "_o")
+
+
 def events(lines: DataFrame, only: tuple[str, ...] = ()) -> DataFrame:
     """Only the lines that are events: (app_id, log_path, line_no, event, e).
 
@@ -96,12 +122,9 @@ def events(lines: DataFrame, only: tuple[str, ...] = ()) -> DataFrame:
         for name in only:
             pre = pre | F.col("line").contains(f'"{name}"')
         src = src.where(pre)
-    parsed = _with_variant(src, "line")
+    parsed = _parsed(src, "line")
     ev = parsed.where(_status("line") == "event").select(
-        app_id("log_path").alias("app_id"),
-        "log_path",
-        "line_no",
-        F.expr(f"try_variant_get(_v, '$', '{EVENT_SCHEMA}')").alias("e"),
+        app_id("log_path").alias("app_id"), "log_path", "line_no", _event("line").alias("e")
     )
     ev = ev.withColumn("event", F.col("e.Event"))
     if only:

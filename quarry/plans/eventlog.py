@@ -32,10 +32,25 @@ def _task_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_event_logs(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The lines of the (uncompressed) Spark event-log files below ``log_dir`` as
-    (log_path, line_no, line), with line numbers counted per file."""
-    lines = read_numbered_lines(spark, log_dir)
-    return lines.select(F.col("file").alias("log_path"), "line_no", F.col("value").alias("line"))
+    """The lines of the Spark event-log files below ``log_dir``, compressed (``.zstd``) or not, as
+    (log_path, line_no, line), exactly as written and with line numbers counted per file."""
+    lines = read_numbered_lines(spark, log_dir, exact=True)
+    return lines.select(F.regexp_replace("file", r"\.zstd$", "").alias("log_path"), "line_no", F.col("value").alias("line"))
+
+
+def load_event_folder(spark: SparkSession, log_dir: str, target: str) -> DataFrame:
+    """Load all event logs below ``log_dir`` into one table at ``target``, in one pass.
+
+    Returns the events: (app_id, log_file, line_no, event, line). Lines that are not events are
+    stored beside them, in partitions of their own by reason (``status=blank``, ``malformed`` or
+    ``no_event``), with file and position.
+    """
+    lines = EL.name_events(spread(read_event_logs(spark, log_dir)))
+    rows = lines.select(
+        EL.app_id("log_path").alias("app_id"), F.substring_index("log_path", "/", -1).alias("log_file"), "line_no", "event", "line", "status"
+    )
+    rows.write.partitionBy("status").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target).where("status = 'event'").drop("status")
 
 
 def stage_summary_from_logs(spark: SparkSession, log_dir: str) -> DataFrame:
