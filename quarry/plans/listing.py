@@ -9,10 +9,15 @@ whatever the directory sizes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.context import bounded_broadcast, load
+from quarry.context import bounded_broadcast, load, scratch_dir
 from quarry.functions import paths as P
 from quarry.operators.relational import top_k
 
@@ -23,11 +28,65 @@ CONFIGURED_REPLICATION = 3
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The files below ``root`` as (path, length, modification_time), from Spark's binary
     file source with its content column pruned (no file is read). Like every Spark file
-    source it skips hidden names (starting with ``.`` or ``_``)."""
+    source it skips hidden names (starting with ``.`` or ``_``) and empty files; ``walk_files`` doesn't."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return files.select("path", "length", F.col("modificationTime").alias("modification_time"))
 
 
+_ENTRY = "path string, is_folder boolean, length bigint, modification_time timestamp"
+# Entries that a task hands on at a time.
+ENTRIES_AT_ONCE = 50_000
+
+
+def _opened(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``root`` and the path on it. A plain path or ``file:`` URI is taken as
+    spelled, blanks and all; other URIs are those that Arrow knows, such as ``hdfs`` and ``s3``."""
+    for local in ("file://", "file:", ""):
+        if root.startswith(f"{local}/"):
+            return fs.LocalFileSystem(), root.removeprefix(local)
+    return fs.FileSystem.from_uri(root)
+
+
+def walk_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root`` as (path, length, modification_time), whatever its name or size.
+
+    Unlike Spark's file sources, this lists hidden and empty files and those in hidden folders. Paths
+    are relative to ``root``, spelled as stored. The tree is walked level by level: tasks list the
+    folders of one level, spread over the cluster, and find those of the next. What they find is kept in
+    the shared folder, so neither files nor folders pass through the driver. Folders that vanish
+    meanwhile count as empty; a missing root is an error.
+    """
+    home, top = _opened(root)
+    if home.get_file_info(top).type != fs.FileType.Directory:
+        raise FileNotFoundError(root)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        home, top = _opened(root)
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                found = home.get_file_info(fs.FileSelector(f"{top.rstrip('/')}/{folder}", allow_not_found=True))
+                for at in range(0, len(found), ENTRIES_AT_ONCE):
+                    some = [x for x in found[at : at + ENTRIES_AT_ONCE] if x.type in (fs.FileType.File, fs.FileType.Directory)]
+                    columns = {
+                        "path": pa.array([f"{folder}/{x.base_name}".lstrip("/") for x in some], pa.string()),
+                        "is_folder": pa.array([x.type == fs.FileType.Directory for x in some], pa.bool_()),
+                        "length": pa.array([x.size for x in some], pa.int64()),
+                        "modification_time": pa.array([x.mtime_ns // 1000 for x in some], pa.timestamp("us", "UTC")),
+                    }
+                    yield pa.RecordBatch.from_pydict(columns)
+
+    kept = scratch_dir(spark, "walk")
+    levels, folders, n = [], spark.createDataFrame([("",)], "path string"), 1
+    while n:
+        spread_out = folders.repartition(min(n, 8 * spark.sparkContext.defaultParallelism))
+        path = f"{kept}/level={len(levels)}"
+        spread_out.mapInArrow(listed, _ENTRY).write.parquet(path)
+        levels.append(spark.read.schema(_ENTRY).parquet(path))
+        folders = levels[-1].where("is_folder").select("path")
+        n = folders.count()
+    return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+
+
 def directory_inventory(files: DataFrame) -> DataFrame:
     """Files and bytes directly in every directory of (path, length) rows."""
     return (

@@ -7,11 +7,12 @@ import subprocess
 import sys
 import textwrap
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.context import scratch_dir
 from quarry.plans.eventlog import read_event_logs, stage_summary_from_logs
-from quarry.plans.listing import directory_inventory, list_files
+from quarry.plans.listing import directory_inventory, list_files, walk_files
 
 
 def _local(path: str) -> str:
@@ -36,6 +37,26 @@ def test_listing_of_a_real_folder(spark):
     assert got == want
 
 
+def test_walk_lists_every_file(spark):
+    root = _local(scratch_dir(spark, "walk tree é"))
+    sizes = {"_a/.b/c d.txt": 3, "_a/.b/é+%20.txt": 0, ".hidden": 5, "x/y/z/deep": 1, "_SUCCESS": 0, "q": 2}
+    sizes |= {f"wide/{i}": i for i in range(120)}
+    for rel, n in sizes.items():
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "wb") as f:
+            f.write(b"\0" * n)
+        os.utime(os.path.join(root, rel), ns=(0, 1_700_000_000_123_456_000 + n * 10**9))
+    os.makedirs(f"{root}/empty/folder")
+    os.symlink(f"{root}/nowhere", f"{root}/broken link")
+    for spelled in (root, f"file:{root}", f"file://{root}/"):
+        rows = walk_files(spark, spelled).select("*", F.unix_micros("modification_time").alias("us")).collect()
+        assert {r.path: r.length for r in rows} == sizes and len(rows) == len(sizes)
+        assert all(r.us == 1_700_000_000_123_456 + r.length * 10**6 for r in rows)
+    assert walk_files(spark, f"{root}/empty").count() == 0
+    with pytest.raises(FileNotFoundError):
+        walk_files(spark, f"{root}/nowhere")
+
+
 def test_stage_summary_of_a_real_event_log(spark):
     log_dir = _local(scratch_dir(spark, "eventlogs"))
     os.makedirs(log_dir, exist_ok=True)
