@@ -177,51 +177,38 @@ def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def versions_from_batches(state: DataFrame, winners: DataFrame, batches: list[int]) -> DataFrame:
-    """The staff table after each of ``batches`` is merged in turn, all in one pass.
+def intervals_from_batches(state: DataFrame, winners: DataFrame, batches: list[int]) -> tuple[DataFrame, DataFrame]:
+    """What merging each of ``batches`` in turn into the staff table does, all in one pass.
 
-    ``state`` is the table before the first batch; ``winners`` holds at most one change per
-    (batch_id, staff_id). Returns the table's rows for every resulting version, with column
-    ``version`` = 1 for the state after the first batch, 2 after the second, and so on.
+    ``state`` is the table before the first batch, with the places of its rows; ``winners`` holds at
+    most one change per (batch_id, staff_id). Returns the rows that come, each with the number of the
+    batch from which it is there (``_since``, 1 for the first) and of the one that replaces it
+    (``_until``), and the rows of ``state`` that go, with ``_until``.
 
     Merging a batch touches only the staff it names, and a winning change replaces name,
-    department, age and updated_at whole, so a staff member's row in version i is decided by
-    their last change at or before batch i: absent if it is a leaving change, else that
-    change's values (e-mail and hiring time kept from ``state`` while the person has been
-    present without a break, null after a re-insert). Without changes so far it is the
-    ``state`` row. Each row is therefore emitted once for every version it is valid in; the
-    output is exactly the rows the batch-by-batch merges would write. The neighbouring
+    department, age and updated_at whole. So a change holds from its own batch to the staff member's
+    next one, and a leaving change leaves a gap. E-mail and hiring time stay as in ``state`` while the
+    person has been present without a break, and are null after a re-insert. The neighbouring
     change and the count of earlier leaving changes come from operators that keep a staff
     member with very many changes spread over several tasks.
     """
-    spark = state.sparkSession
-    k = len(batches)
     # One row per pending batch, from the list already on the driver: its size is known.
-    index = F.broadcast(spark.createDataFrame([(b, i + 1) for i, b in enumerate(batches)], "batch_id long, idx int"))
+    index = F.broadcast(state.sparkSession.createDataFrame([(b, i + 1) for i, b in enumerate(batches)], "batch_id long, idx int"))
     w = winners.join(index, "batch_id").select(
         "staff_id", "idx", "name", "department", "age", F.col("changed_at").alias("updated_at"),
         F.col("gone").cast("int").alias("gone"),
     )
     w = with_neighbors(w, ["staff_id"], ["idx"], ["idx"])
     w = running_sum(w, ["staff_id"], ["idx"], "gone", "gone_upto")
-    firsts = w.where(F.col("prev_idx").isNull()).select("staff_id", F.col("idx").alias("first_idx"))
-    cols = state.columns
-    base = state.join(firsts, "staff_id", "left")
-    last_base = F.coalesce(F.col("first_idx") - 1, F.lit(k))
-    # sequence(1, 0) would count down, so rows replaced by the very first batch get none.
-    base_rows = base.where(last_base >= 1).select(*cols, F.explode(F.sequence(F.lit(1), last_base)).alias("version"))
-    carried = state.select("staff_id", *[F.col(c).alias(f"_old_{c}") for c in cols if c != "staff_id"])
-    present_since_base = F.col("_old_name").isNotNull() & ((F.col("gone_upto") - F.col("gone")) == 0)
+    firsts = w.where(F.col("prev_idx").isNull()).select("staff_id", F.col("idx").alias("_until"))
+    ended = state.join(firsts, "staff_id").select("_commit", "_row", "_until")
+    cols = [c for c in state.columns if c not in ("_commit", "_row")]
+    set_cols = {"name", "department", "age", "updated_at", "staff_id"}
+    carried = state.select("staff_id", *[F.col(c).alias(f"_old_{c}") for c in cols if c not in set_cols])
+    present = (F.col("gone_upto") - F.col("gone")) == 0
+    values = [F.col(c) if c in set_cols else F.when(present, F.col(f"_old_{c}")).alias(c) for c in cols]
     changed = w.where(F.col("gone") == 0).join(carried, "staff_id", "left")
-    set_cols = {"name", "department", "age", "updated_at"}
-    values = [
-        F.col(c) if c in set_cols or c == "staff_id" else F.when(present_since_base, F.col(f"_old_{c}")).alias(c)
-        for c in cols
-    ]
-    change_rows = changed.select(
-        *values, F.explode(F.sequence(F.col("idx"), F.coalesce(F.col("next_idx") - 1, F.lit(k)))).alias("version")
-    )
-    return base_rows.select(*cols, "version").unionByName(change_rows.select(*cols, "version"))
+    return changed.select(*values, F.col("idx").alias("_since"), F.col("next_idx").alias("_until")), ended
 
 
 def apply_change_feed(table: VersionedTable, changes: DataFrame, work_dir: str) -> int:
@@ -230,7 +217,7 @@ def apply_change_feed(table: VersionedTable, changes: DataFrame, work_dir: str)
     Changes without staff id are written to ``<work_dir>/quarantine``. The winning change of
     every (batch, staff_id) is computed for all batches in one aggregation and stored below
     ``<work_dir>/winners``. Version i + 1 holds exactly the result of merging batch i into
-    version i; all pending versions are computed and written by one job.
+    version i; all pending versions are computed and written at once, each row a single time.
 
     Resumable: every version records the batch it applied as its tag; batches at or below
     the last recorded one are skipped, so a restart continues with the first uncommitted
@@ -252,8 +239,8 @@ def apply_winners(table: VersionedTable, winners: DataFrame) -> int:
     batches = [r.batch_id for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
     if not batches:
         return 0
-    rows = versions_from_batches(table.read(), pending, batches)
-    table.commit_versions(rows, "MERGE", [str(b) for b in batches])
+    added, ended = intervals_from_batches(table.places(), pending, batches)
+    table.commit_intervals("MERGE", [str(b) for b in batches], added, ended)
     return len(batches)
 
 
@@ -278,9 +265,11 @@ def department_headcount_by_batch(spark: SparkSession, data_dir: str) -> DataFra
     is the register, version i the register after change batch i (batch_id from the
     version's tag). Departments are grouped exactly as stored; null is one group."""
     table = staff_table_after_changes(spark, data_dir)
-    tags = [(e.version, None if e.tag is None else int(e.tag)) for e in table._entries()]
-    batch_of = F.broadcast(spark.createDataFrame(tags, "version long, batch_id long"))
-    counts = table.read_all().groupBy("version", "department").agg(F.count(F.lit(1)).alias("staff"))
+    batch_of = F.broadcast(table.history().select("version", F.col("tag").cast("long").alias("batch_id")))  # one row per version
+    alike = table.intervals().groupBy("department", "_since", "_until").count()
+    last = F.coalesce(F.col("_until") - 1, F.lit(table.latest_version()))
+    each = alike.select("department", "count", F.explode(F.sequence("_since", last)).alias("version"))
+    counts = each.groupBy("version", "department").agg(F.sum("count").alias("staff"))
     return counts.join(batch_of, "version").select("version", "batch_id", "department", "staff")
 
 

@@ -157,8 +157,8 @@ def union_tables(spark: SparkSession, *names: str) -> DataFrame:
 
 def history(spark: SparkSession, name: str) -> DataFrame:
     """The versions of a versioned table, newest first: version, committed_at, operation,
-    base_version, num_rows, rows_written, tag."""
-    return versioned(spark, name).history().drop("schema", "folder")
+    num_rows, tag."""
+    return versioned(spark, name).history()
 
 
 def append(df: DataFrame, name: str) -> DataFrame | None:

@@ -1,65 +1,57 @@
 """A table that accepts row changes and keeps every earlier version readable.
 
-Layout below the table's root folder:
-
-- ``data/<attempt>/version=<N>/``: the Parquet files that one attempt wrote for version N. An
-  append writes only its new rows; a change (delete, update, merge, overwrite) writes the whole
-  new state. Several consecutive versions can be written by one job (``commit_versions``).
-- ``history/<version>.json``: one JSON row per committed version: ``version``, ``committed_at``,
-  ``operation``, ``base_version`` (the last full state it builds on), ``num_rows`` (rows
-  in the table as of that version), ``rows_written``, ``tag`` (caller's label, such as the
-  id of the source batch), ``schema`` (JSON) and ``folder`` (its data, below the root).
-
-Version N is read by scanning the data folders of ``base_version .. N``. The history row is
-written after the data, by the driver, as a file that is created only if absent. Every attempt
-writes to a folder of its own, so of two writers racing for one version one commits and the
-other changes nothing; what it or a stopped write leaves behind is named by no history row and
-never read.
+Each row is stored once, with the versions from which it is in the table (``_since``) and from
+which it isn't any more. A version is a filter over these rows. Three folders of plain Parquet
+lie below the table's root, each with one partition ``_commit=<N>`` for each write, N being the
+first version that it made:
+
+- ``rows``: the rows it added: the table's columns, ``_row`` (a number within the commit),
+  ``_since`` and, for rows that a later version of the same write drops again, ``_until``.
+- ``ends``: the rows of earlier commits that it dropped: ``_of`` (their commit), ``_row`` and
+  ``_until``.
+- ``versions``: one row for each version that it made, written last. What a stopped write leaves in
+  the other folders belongs to no version and is passed over.
+
+No file is ever rewritten, so stored rows grow with the changes alone. A table has one writer at a
+time. A second one finds its partition there and fails before it changes anything.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.changes import delete_where, merge, update_where
+from quarry.context import DEFAULT_BROADCAST_ROWS, bounded_broadcast, path_exists
+from quarry.operators.changes import merge, update_where
 
-HISTORY_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType(), False),
-        T.StructField("committed_at", T.TimestampType(), False),
-        T.StructField("operation", T.StringType(), False),
-        T.StructField("base_version", T.LongType(), False),
-        T.StructField("num_rows", T.LongType(), False),
-        T.StructField("rows_written", T.LongType(), False),
-        T.StructField("tag", T.StringType(), True),
-        T.StructField("schema", T.StringType(), False),
-        T.StructField("folder", T.StringType(), False),
-    ]
-)
+VERSIONS = "version long, committed_at timestamp, operation string, num_rows long, ended long, tag string, schema string, _commit long"
+ENDS = "_of long, _row long, _until long, _commit long"
+PLACE = ["_commit", "_row", "_since", "_until"]
 
 
 class VersionNotFoundError(LookupError):
     """The requested version was never committed."""
 
 
+class CommitConflictError(RuntimeError):
+    """Another writer committed the same version first."""
+
+
 class VersionedTable:
     """Handle on a versioned table stored at ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # History rows known to this handle; refreshed on first use, extended by its commits.
+        # The versions known to this handle; refreshed on first use and after its own writes.
         self._known: list[Row] | None = None
 
-    # -- creation ------------------------------------------------------------------------
-
     @classmethod
     def create(
         cls, spark: SparkSession, root: str, schema: T.StructType, initial: DataFrame | None = None
@@ -67,202 +59,164 @@ class VersionedTable:
         """Create the table as version 0: empty, or holding ``initial`` (by position)."""
         table = cls(spark, root)
         df = initial if initial is not None else spark.createDataFrame([], schema)
-        df = _conform(df, schema)
-        table._commit(df, "CREATE TABLE", full=True, schema=schema, tag=None)
+        table._known = []
+        table._change("CREATE TABLE", None, added=_conform(df, schema))
         return table
 
-    # -- metadata ------------------------------------------------------------------------
+    # -- versions ------------------------------------------------------------------------
 
     def history(self) -> DataFrame:
-        """All committed versions, newest first."""
-        return self._history_frame().orderBy(F.col("version").desc())
-
-    def _history_frame(self) -> DataFrame:
-        return self.spark.read.schema(HISTORY_SCHEMA).option("timestampFormat", _TS_FORMAT).json(
-            f"{self.root}/history/*.json"
-        )
+        """All versions, newest first: version, committed_at, operation, num_rows, tag."""
+        stored = self.spark.read.schema(VERSIONS).parquet(f"{self.root}/versions")
+        return stored.select("version", "committed_at", "operation", "num_rows", "tag").orderBy(F.desc("version"))
 
-    def _entries(self) -> list[Row]:
-        """History rows on the driver: one small row per version."""
+    def _versions(self) -> list[Row]:
+        """One small row per version, in order."""
         if self._known is None:
-            self._known = sorted(self._history_frame().collect(), key=lambda r: r.version)
+            self._known = self.spark.read.schema(VERSIONS).parquet(f"{self.root}/versions").orderBy("version").collect()
         return self._known
 
     def refresh(self) -> VersionedTable:
-        """Forget the cached history (another handle may have committed)."""
+        """Forget the known versions (another handle may have made more)."""
         self._known = None
         return self
 
     def schema(self) -> T.StructType:
-        entries = self._entries()
-        return T.StructType.fromJson(json.loads(entries[-1].schema))
+        return T.StructType.fromJson(json.loads(self._versions()[-1].schema))
 
     def latest_version(self) -> int:
-        return self._entries()[-1].version
+        return self._versions()[-1].version
 
     def tags(self) -> list[str]:
-        return [r.tag for r in self._entries() if r.tag is not None]
+        return [v.tag for v in self._versions() if v.tag is not None]
 
     # -- reads ---------------------------------------------------------------------------
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: the latest)."""
-        entries = self._entries()
-        by_version = {r.version: r for r in entries}
-        v = entries[-1].version if version is None else int(version)
-        if v not in by_version:
+        return self._state(version).drop(*PLACE)
+
+    def _state(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, with their places."""
+        versions = self._versions()
+        v = versions[-1].version if version is None else int(version)
+        upto = [x for x in versions if x.version <= v]
+        if not upto or upto[-1].version != v:
             raise VersionNotFoundError(f"version {v} of {self.root} does not exist")
-        entry = by_version[v]
-        schema = T.StructType.fromJson(json.loads(entry.schema))
-        dirs = [f"{self.root}/{by_version[k].folder}" for k in sorted(by_version) if entry.base_version <= k <= v]
-        return self.spark.read.schema(schema).parquet(*dirs)
-
-    def read_all(self) -> DataFrame:
-        """Every committed version's rows in one scan, with column ``version``.
-
-        A data folder k belongs to every version v with base_version(v) <= k <= v; the map
-        from folders to versions comes from the history (one row per version pair, built on
-        the driver from it) and is broadcast.
-        """
-        entries = self._entries()
-        schema = T.StructType.fromJson(json.loads(entries[-1].schema))
-        committed = [e.version for e in entries]
-        pairs = [(k, e.version) for e in entries for k in committed if e.base_version <= k <= e.version]
-        members = F.broadcast(self.spark.createDataFrame(pairs, "folder long, version long"))
-        data = self.spark.read.schema(schema).parquet(*[f"{self.root}/{e.folder}" for e in entries]).withColumn(
-            "folder", F.regexp_extract(F.col("_metadata.file_path"), r"/version=(\d+)/", 1).cast("long")
-        )
-        return data.join(members, "folder").drop("folder")
+        rows = self._stored("rows", upto).where((F.col("_since") <= v) & (F.col("_until").isNull() | (F.col("_until") > v)))
+        ended = sum(x.ended for x in upto)
+        if not ended:
+            return rows
+        ends = self._stored("ends", upto).where(F.col("_until") <= v).select(F.col("_of").alias("_commit"), "_row")
+        return rows.join(F.broadcast(ends) if ended <= DEFAULT_BROADCAST_ROWS else ends, ["_commit", "_row"], "left_anti")
+
+    def intervals(self) -> DataFrame:
+        """The rows of all versions, each once, with the first version that holds it (``_since``)
+        and the first one after that which doesn't (``_until``, null for rows of the latest)."""
+        versions = self._versions()
+        rows = self._stored("rows", versions)
+        if not any(v.ended for v in versions):
+            return rows.drop("_commit", "_row")
+        ends = self._stored("ends", versions).select(F.col("_of").alias("_commit"), "_row", F.col("_until").alias("_end"))
+        rows = rows.join(ends, ["_commit", "_row"], "left")
+        return rows.withColumn("_until", F.coalesce("_end", "_until")).drop("_commit", "_row", "_end")
+
+    def _stored(self, folder: str, versions: list[Row]) -> DataFrame:
+        """What the commits of ``versions`` wrote, without what stopped writes left behind."""
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema().fields)
+        schema = f"{fields}, _row long, _since long, _until long, _commit long" if folder == "rows" else ENDS
+        commits = {v["_commit"] for v in versions}
+        unfinished = sorted(set(range(max(commits))) - commits - {v.version for v in versions})
+        stored = self.spark.read.schema(schema).parquet(f"{self.root}/{folder}").where(F.col("_commit") <= max(commits))
+        return stored.where(~F.col("_commit").isin(unfinished)) if unfinished else stored
 
     # -- writes --------------------------------------------------------------------------
 
     def append(self, df: DataFrame, operation: str = "WRITE", tag: str | None = None) -> int:
         """Append rows (by column position); returns the new version."""
-        return self._commit(_conform(df, self.schema()), operation, full=False, tag=tag)
+        return self._change(operation, tag, added=_conform(df, self.schema()))
 
     def overwrite(self, df: DataFrame, operation: str = "OVERWRITE", tag: str | None = None) -> int:
         """Replace the whole state; returns the new version."""
-        return self._commit(_conform(df, self.schema()), operation, full=True, tag=tag)
+        return self._change(operation, tag, added=_conform(df, self.schema()), ended=self._state())
 
     def delete(self, predicate: Column, tag: str | None = None) -> int:
         """Remove rows whose predicate is true (null keeps the row)."""
-        return self.overwrite(delete_where(self.read(), predicate), "DELETE", tag)
+        return self._change("DELETE", tag, ended=self._state().where(predicate))
 
     def update(self, predicate: Column, assignments: Mapping[str, Column], tag: str | None = None) -> int:
         """Assign columns in rows whose predicate is true."""
-        return self.overwrite(update_where(self.read(), predicate, assignments), "UPDATE", tag)
+        hit = self._state().where(predicate)
+        return self._change("UPDATE", tag, added=update_where(hit, F.lit(True), assignments).drop(*PLACE), ended=hit)
 
     def merge(self, source: DataFrame, on: str, tag: str | None = None, **kwargs) -> int:
-        """Merge ``source`` into the latest state (see ``quarry.operators.changes.merge``)."""
-        return self.overwrite(merge(self.read(), source, on, **kwargs), "MERGE", tag)
-
-    # -- internals -----------------------------------------------------------------------
-
-    def _new_attempt(self) -> str:
-        """A data folder, relative to the root, that no other attempt uses."""
-        return f"data/{uuid.uuid4().hex}"
+        """Merge ``source`` into the latest state (see ``quarry.operators.changes.merge``).
 
-    def commit_versions(self, df: DataFrame, operation: str, tags: list[str | None]) -> list[int]:
-        """Commit ``len(tags)`` consecutive full versions written by one job.
-
-        ``df`` holds the table's columns plus ``version``: 1 for the first new version, 2 for
-        the next, and so on; each version's rows are its whole state. The data of all
-        versions is written first (one partitioned write), then one history row per version
-        in order.
+        Only the rows whose key is in ``source`` are stored anew.
         """
-        entries = self._entries()
-        schema = T.StructType.fromJson(json.loads(entries[-1].schema))
-        first = entries[-1].version + 1
-        n = len(tags)
-        if n == 0:
-            return []
-        out = df.select(
-            *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields],
-            (F.col("version") + F.lit(first - 1)).cast("long").alias("version"),
-        )
-        self._refuse_committed(first)
-        attempt = self._new_attempt()
-        out.write.partitionBy("version").parquet(f"{self.root}/{attempt}")
-        written = self.spark.read.schema(out.schema).parquet(f"{self.root}/{attempt}")
-        counts = {r.version: r.n for r in written.groupBy("version").agg(F.count(F.lit(1)).alias("n")).collect()}
-        made = []
-        for i, tag in enumerate(tags):
-            v = first + i
-            folder, rows = f"{attempt}/version={v}", counts.get(v, 0)
-            if not rows:  # a version without rows still gets its folder, so it can be read
-                self.spark.createDataFrame([], schema).write.parquet(f"{self.root}/{folder}")
-            made.append(self._record(v, operation, v, rows, rows, tag, schema, folder))
-        return made
-
-    def _commit(
-        self, df: DataFrame, operation: str, full: bool, tag: str | None, schema: T.StructType | None = None
-    ) -> int:
-        entries = self._entries() if schema is None else []
-        if schema is None:
-            schema = T.StructType.fromJson(json.loads(entries[-1].schema))
-        version = entries[-1].version + 1 if entries else 0
-        self._refuse_committed(version)
-        folder = f"{self._new_attempt()}/version={version}"
-        path = f"{self.root}/{folder}"
-        df.write.parquet(path)
-        written = self.spark.read.schema(schema).parquet(path).count()
-        base = version if full or not entries else entries[-1].base_version
-        total = written if full or not entries else entries[-1].num_rows + written
-        return self._record(version, operation, base, total, written, tag, schema, folder)
-
-    def _refuse_committed(self, version: int) -> None:
-        """Stop before doing the work of a version that another handle has committed."""
-        if _exists(self.spark, f"{self.root}/history/{version:010d}.json"):
-            raise CommitConflictError(f"version {version} of {self.root} is already committed")
-
-    def _record(
+        keys = bounded_broadcast(source.select(F.col(on).alias("_key")).where("_key IS NOT NULL"))
+        hit = self._state().join(keys, F.col(on) == F.col("_key"), "left_semi")
+        return self._change("MERGE", tag, added=merge(hit.drop(*PLACE), source, on, **kwargs), ended=hit)
+
+    def _change(self, operation: str, tag: str | None, added: DataFrame | None = None, ended: DataFrame | None = None) -> int:
+        """Make one version, from which the rows ``added`` are there and those ``ended`` are gone."""
+        schema = self.schema() if self._versions() else added.schema
+        if added is not None:
+            added = added.withColumns({"_since": F.lit(1), "_until": F.lit(None)})
+        if ended is not None:
+            ended = ended.withColumn("_until", F.lit(1))
+        return self.commit_intervals(operation, [tag], added, ended, schema)
+
+    def places(self) -> DataFrame:
+        """The latest version's rows with ``_commit`` and ``_row``, which name a row to be ended."""
+        return self._state().drop("_since", "_until")
+
+    def commit_intervals(
         self,
-        version: int,
         operation: str,
-        base: int,
-        total: int,
-        written: int,
-        tag: str | None,
-        schema: T.StructType,
-        folder: str,
+        tags: list[str | None],
+        added: DataFrame | None,
+        ended: DataFrame | None,
+        schema: T.StructType | None = None,
     ) -> int:
-        """Write the history row of ``version`` (create-if-absent) and remember it."""
-        entries = self._known if self._known is not None else []
-        now = dt.datetime.now(dt.timezone.utc)
-        row = (version, now, operation, base, total, written, None if tag is None else str(tag), schema.json(), folder)
-        record = dict(zip(HISTORY_SCHEMA.names, row))
-        record["committed_at"] = now.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-        _create_file(self.spark, f"{self.root}/history/{version:010d}.json", json.dumps(record) + "\n")
-        local = now.astimezone().replace(tzinfo=None)
-        self._known = entries + [Row(**dict(zip(HISTORY_SCHEMA.names, row), committed_at=local))]
-        return version
-
-
-_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
+        """Make one version for each of ``tags``, all with one write; returns the last one.
 
-class CommitConflictError(RuntimeError):
-    """Another writer committed the same version first."""
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
-def _create_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file from the driver, failing if it already exists."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        raise CommitConflictError(f"{path} exists: version already committed")
-    out = fs.create(hpath, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+        Here the first of them is number 1. ``added`` holds the table's columns, ``_since`` and
+        ``_until`` (null for rows that the last one still has), ``ended`` the ``places`` of rows of the
+        latest version and the number ``_until`` from which they are gone.
+        """
+        schema = schema or self.schema()
+        n, before = self._next(), self._versions()
+        came, went, closed = Counter(), Counter(), Counter()
+        shift = {name: (F.col(name) + F.lit(n - 1)).cast("long").alias(name) for name in ("_since", "_until")}
+        if added is not None:
+            columns = [F.col(f"`{f.name}`").cast(f.dataType) for f in schema.fields]
+            path = f"{self.root}/rows/_commit={n}"
+            added.select(*columns, F.monotonically_increasing_id().alias("_row"), *shift.values()).write.parquet(path)
+            for r in self.spark.read.schema("_since long, _until long").parquet(path).groupBy("_since", "_until").count().collect():
+                came[r[0]] += r[2]
+                went[r[1]] += r[2]
+        if ended is not None:
+            path = f"{self.root}/ends/_commit={n}"
+            ended.select(F.col("_commit").alias("_of"), "_row", shift["_until"]).write.parquet(path)
+            closed.update({r[0]: r[1] for r in self.spark.read.schema("_until long").parquet(path).groupBy("_until").count().collect()})
+        now, total, made = dt.datetime.now(dt.timezone.utc), before[-1].num_rows if before else 0, []
+        for version, tag in enumerate(tags, n):
+            total += came[version] - went[version] - closed[version]
+            made.append((version, now, operation, total, closed[version], None if tag is None else str(tag), schema.json()))
+        versions = self.spark.createDataFrame(made, VERSIONS.removesuffix(", _commit long"))
+        versions.coalesce(1).write.parquet(f"{self.root}/versions/_commit={n}")
+        return self.refresh().latest_version()
+
+    def _next(self) -> int:
+        """The number of the next version; numbers of writes that never finished stay unused."""
+        known = self._versions()
+        n = known[-1].version + 1 if known else 0
+        while any(path_exists(self.spark, f"{self.root}/{folder}/_commit={n}") for folder in ("rows", "ends", "versions")):
+            if path_exists(self.spark, f"{self.root}/versions/_commit={n}"):
+                raise CommitConflictError(f"version {n} of {self.root} is already committed")
+            n += 1
+        return n
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -1,6 +1,7 @@
 """Writes never destroy their own input, and streams read tables stored in many files."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quarry.context import load
@@ -41,8 +42,8 @@ def test_a_late_writer_leaves_a_committed_version_alone(spark, tmp_path):
     first.append(spark.range(3))
     with pytest.raises(CommitConflictError):
         second.append(spark.range(9))
-    second._refuse_committed = lambda version: None  # as if both had looked at the same moment
-    with pytest.raises(CommitConflictError):
+    second._next = lambda: 1  # as if both had looked at the same moment
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         second.append(spark.range(9))
     assert second.refresh().read().count() == 3
 

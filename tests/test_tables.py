@@ -55,8 +55,9 @@ def test_versions_stay_readable_and_unfinished_write_is_ignored(spark):
     t.append(df)
     t.append(spark.createDataFrame([(3, "z")], "id long, v string"))
     t.delete(F.col("id") == 1)
-    # A data folder without a history row, as left by a write that stopped half way.
-    spark.createDataFrame([(9, "junk")], "id long, v string").write.parquet(f"{root}/data/stopped/version=4")
+    # Rows and ends without a version, as left by a write that stopped half way.
+    spark.createDataFrame([(9, "junk", 0, 4, None)], "id long, v string, _row long, _since long, _until long").write.parquet(f"{root}/rows/_commit=4")
+    spark.createDataFrame([(1, 1, 4)], "_of long, _row long, _until long").write.parquet(f"{root}/ends/_commit=4")
     fresh = VersionedTable(spark, root)
     assert sorted(r.id for r in fresh.read().collect()) == [2, 3]
     assert sorted(r.id for r in fresh.read(2).collect()) == [1, 2, 3]
