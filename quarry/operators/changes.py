@@ -104,20 +104,11 @@ def merge(
         out = joined.where((hit & ~deleted) | (~hit & inserted)).select(
             *[F.when(hit, updated[c]).otherwise(fresh_values[c]).alias(c) for c in tcols]
         )
-        return _keep_width(untouched.select(*tcols).unionByName(out), target)
+        return untouched.select(*tcols).unionByName(out)
 
     joined = t.join(s, key_t == key_s, "full")
     kept = joined.where(F.col("t._t").isNotNull() & ~(matched & deleted)).select(
         *[updated[c].alias(c) for c in tcols]
     )
     fresh = joined.where(F.col("t._t").isNull() & inserted).select(*[fresh_values[c].alias(c) for c in tcols])
-    return _keep_width(kept.unionByName(fresh), target)
-
-
-def _keep_width(result: DataFrame, target: DataFrame) -> DataFrame:
-    """Give the merged table as many partitions as the target had, without a shuffle.
-
-    Otherwise every merge would add the partitions of its change rows, and a table merged
-    batch after batch would be stored in ever more, ever smaller files.
-    """
-    return result.coalesce(max(1, target.rdd.getNumPartitions()))
+    return kept.unionByName(fresh)

@@ -58,44 +58,38 @@ def longest_paths(dag: DataFrame, group: list[str]) -> DataFrame:
     parents; its length is the sum of its nodes' weights. Returns the group columns,
     ``length`` (greatest path length) and ``nodes`` (fewest nodes among longest paths).
 
-    Iterative relaxation: every node starts with the path made of itself; each round joins
-    every node with its parents' best paths so far and keeps the better of (length, fewer
-    nodes). After as many rounds as the deepest chain nothing changes and the loop stops; a
-    cycle would never settle, so the rounds are capped by the largest group's node count.
-    Each round is checkpointed to the shared folder so the plan stays one round deep.
+    Nodes are settled in topological order. Every round settles those whose parents all are, and
+    each of these tells its children the best path so far; so every edge is used once, and the rows
+    that a round carries on become fewer. There are as many rounds as the longest chain has nodes.
+    Nodes on a cycle, or behind one, have no longest path and are left out; a group of only such nodes
+    gets no row. A row without a node, of weight 0, keeps a group that has none. Each round is checkpointed to the shared folder so the plan stays one round deep.
     """
     keys = [*group, "node"]
-    nodes = dag.select(*group, "node", "weight", "parents").dropDuplicates(keys)
-    edges = (
-        nodes.select(*group, F.col("node").alias("child"), F.explode("parents").alias("node"))
-        .join(nodes.select(*group, "node"), [*group, "node"], "left_semi")
-        .select(*group, "child", F.col("node").alias("parent"))
-        .checkpoint(eager=True)
+    nodes = dag.select(*group, "node", "weight", "parents").dropDuplicates(keys).checkpoint(eager=True)
+    links = nodes.select(*group, F.col("node").alias("child"), F.explode(F.array_distinct("parents")).alias("node"))
+    links = links.join(nodes.select(*keys), keys, "left_semi")
+    missing = links.groupBy(*group, F.col("child").alias("node")).agg(F.count("*").alias("missing"))
+    children = links.groupBy(*keys).agg(F.collect_list("child").alias("children"))
+    # best: the longest path that ends at a settled parent, as (length, -nodes), compared in this order; a
+    # path may start at any node, so one without length is left off
+    none = F.struct(F.lit(0).cast("long").alias("l"), F.lit(0).alias("c"))
+    waiting = nodes.join(missing, keys, "left").join(children, keys, "left").select(
+        *keys, F.col("weight").cast("long").alias("weight"), F.coalesce("missing", F.lit(0)).alias("missing"), "children", F.lit(None).cast("struct<l: bigint, c: int>").alias("best")
     )
-    weights = nodes.select(*group, F.col("node").alias("child"), "weight")
-    # Best path ending at a node: struct(length, -nodes), compared lexicographically.
-    best = nodes.select(*group, "node", F.struct(F.col("weight").alias("l"), F.lit(-1).alias("c")).alias("b"))
-    best = best.checkpoint(eager=True)
-    cap = nodes.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    for _ in range(int(cap) + 1):
-        via = (
-            edges.join(best.withColumnRenamed("node", "parent"), [*group, "parent"])
-            .join(weights, [*group, "child"])
-            .groupBy(*group, "child")
-            .agg(
-                F.max(
-                    F.struct(
-                        (F.col("b.l") + F.col("weight")).alias("l"), (F.col("b.c") - F.lit(1)).alias("c")
-                    )
-                ).alias("v")
-            )
-        )
-        nxt = best.join(via.withColumnRenamed("child", "node"), keys, "left").select(
-            *keys, F.greatest(F.col("b"), F.coalesce(F.col("v"), F.col("b"))).alias("b"), (F.col("v") > F.col("b")).alias("_up")
-        ).checkpoint(eager=True)
-        changed = nxt.where(F.coalesce(F.col("_up"), F.lit(False))).limit(1).count()
-        best = nxt.drop("_up")
-        if changed == 0:
+    top = None
+    while True:
+        waiting = waiting.checkpoint(eager=True)
+        ready = waiting.where("missing = 0")
+        before = F.greatest("best", none)
+        own = F.struct((before["l"] + F.col("weight")).alias("l"), (before["c"] - F.when(F.col("node").isNull(), 0).otherwise(1)).alias("c"))
+        ready = ready.select(*group, "children", own.alias("b"))
+        ends = ready.groupBy(*group).agg(F.max("b").alias("b"))
+        top = ends if top is None else top.union(ends)
+        told = ready.select(*group, F.explode("children").alias("node"), "b").groupBy(*keys).agg(F.max("b").alias("b"), F.count("*").alias("n"))
+        if not told.limit(1).count():
             break
-    top = best.groupBy(*group).agg(F.max("b").alias("b"))
-    return top.select(*group, F.col("b.l").cast("long").alias("length"), (-F.col("b.c")).cast("int").alias("nodes"))
+        waiting = waiting.where("missing > 0").join(told, keys, "left").select(
+            *keys, "weight", (F.col("missing") - F.coalesce("n", F.lit(0))).alias("missing"), "children", F.greatest("best", "b").alias("best")
+        )
+    top = top.groupBy(*group).agg(F.max("b").alias("b"))
+    return top.select(*group, F.col("b.l").alias("length"), (-F.col("b.c")).cast("int").alias("nodes"))

@@ -237,17 +237,21 @@ def eventlog_max_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     first summed per (application, instant), so the running count at an instant is the
     cumulative sum of those net changes in time order. The cumulative sum is taken over
     range partitions of (application, instant), so a long-running application's instants
-    are summed by several tasks.
+    are summed by several tasks. Tasks that lack a time run at no instant; an application of only such
+    tasks has a peak of 0, never reached.
     """
-    tasks = _task_ends(spark, data_dir).where(
-        F.col("launch_ms").isNotNull() & F.col("finish_ms").isNotNull()
-    )
+    return peak_concurrency(_task_ends(spark, data_dir))
+
+
+def peak_concurrency(tasks: DataFrame) -> DataFrame:
+    """``max_running`` and ``first_peak_ms`` for each application of ``tasks``."""
+    timed = F.col("launch_ms").isNotNull() & F.col("finish_ms").isNotNull()
     steps = tasks.select(
         "app_id",
         F.explode(
             F.array(
-                F.struct(F.col("launch_ms").alias("t"), F.lit(1).alias("d")),
-                F.struct(F.col("finish_ms").alias("t"), F.lit(-1).alias("d")),
+                F.struct(F.when(timed, F.col("launch_ms")).alias("t"), F.when(timed, 1).otherwise(0).alias("d")),
+                F.struct(F.when(timed, F.col("finish_ms")).alias("t"), F.when(timed, -1).otherwise(0).alias("d")),
             )
         ).alias("s"),
     ).select("app_id", F.col("s.t").alias("t"), F.col("s.d").alias("d"))
@@ -257,15 +261,15 @@ def eventlog_max_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     running = running_sum(net, ["app_id"], ["t"], "d", "running")
     return running.groupBy("app_id").agg(
         F.max("running").cast("bigint").alias("max_running"),
-        F.min_by("t", F.struct(-F.col("running"), F.col("t"))).alias("first_peak_ms"),
+        F.min_by("t", F.struct(-F.col("running"), F.col("t").isNull(), F.col("t"))).alias("first_peak_ms"),
     )
 
 
 def eventlog_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Longest chain of dependent stage durations in every job."""
+    """Longest chain of dependent stage durations in every job; 0 for jobs without stages."""
     evs = EL.events(_lines(spark, data_dir), only=(EL.JOB_START, EL.STAGE_SUBMITTED, EL.STAGE_COMPLETED))
     job_stages = evs.where(F.col("event") == EL.JOB_START).select(
-        "app_id", F.col("e.`Job ID`").alias("job_id"), F.explode("e.`Stage IDs`").alias("stage_id")
+        "app_id", F.col("e.`Job ID`").alias("job_id"), F.explode_outer("e.`Stage IDs`").alias("stage_id")
     ).dropDuplicates()
     info = F.col("e.`Stage Info`")
     stages = (

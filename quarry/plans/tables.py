@@ -9,7 +9,7 @@ Region '1' is then deleted from the versioned table, which leaves a three-versio
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.context import load, scratch_dir
@@ -22,6 +22,8 @@ from quarry.sources.tables import (
     ensure_database,
     history,
     lossy_reason,
+    name_files,
+    name_view,
     own_name,
     read_table,
     reload_table,
@@ -132,11 +134,13 @@ def literal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the region feed to a Parquet table one load at a time, in load order."""
     feed = load(spark, data_dir, "region_feed")
-    name = own_name("raw.region_loads")
+    name, staged = own_name("raw.region_loads"), scratch_dir(spark, "region_loads")
     create_table(spark, name, feed.schema, "parquet")
+    # a folder for each load, so that an append reads its own rows only
+    feed.withColumn("_load", F.col("load_id")).repartition("_load").write.partitionBy("_load").parquet(staged)
     loads = [r.load_id for r in feed.select("load_id").distinct().orderBy("load_id").collect()]
     for load_id in loads:
-        append(feed.where(F.col("load_id") == load_id), name)
+        append(spark.read.schema(feed.schema).parquet(f"{staged}/_load={load_id}"), name)
     return read_table(spark, name)
 
 
@@ -201,7 +205,7 @@ def intervals_from_batches(state: DataFrame, winners: DataFrame, batches: list[i
     w = with_neighbors(w, ["staff_id"], ["idx"], ["idx"])
     w = running_sum(w, ["staff_id"], ["idx"], "gone", "gone_upto")
     firsts = w.where(F.col("prev_idx").isNull()).select("staff_id", F.col("idx").alias("_until"))
-    ended = state.join(firsts, "staff_id").select("_commit", "_row", "_until")
+    ended = state.join(firsts, "staff_id")
     cols = [c for c in state.columns if c not in ("_commit", "_row")]
     set_cols = {"name", "department", "age", "updated_at", "staff_id"}
     carried = state.select("staff_id", *[F.col(c).alias(f"_old_{c}") for c in cols if c not in set_cols])
@@ -273,6 +277,38 @@ def department_headcount_by_batch(spark: SparkSession, data_dir: str) -> DataFra
     return counts.join(batch_of, "version").select("version", "batch_id", "department", "staff")
 
 
+def department_figures(table: VersionedTable) -> DataFrame:
+    """Headcount, known ages and their sum for each department that a version of the staff table
+    changed: (version, department, headcount, ages, age_sum), as they are from that version on.
+
+    Version 0 gives the figures to start from. Every later one adds what the staff it changed add
+    and takes off what they took away; nobody else is counted again.
+    """
+    signed = table.read(0).withColumns({"version": F.lit(0), "sign": F.lit(1)}).unionByName(table.changes())
+    known = F.when(F.col("age").isNotNull(), F.col("sign")).otherwise(0)
+    sums = {"headcount": F.sum("sign"), "ages": F.sum(known), "age_sum": F.coalesce(F.sum(F.col("sign") * F.col("age")), F.lit(0))}
+    steps = signed.groupBy("version", "department").agg(*[value.alias(name) for name, value in sums.items()])
+    upto = Window.partitionBy("department").orderBy("version")
+    return steps.where("headcount != 0 OR ages != 0 OR age_sum != 0").select("version", "department", *[F.sum(name).over(upto).alias(name) for name in sums])
+
+
+def department_average_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departments whose headcount or ages each change batch altered, with their new means.
+
+    After each batch the means of all departments are published to one folder, replacing the last ones.
+    """
+    table = staff_table_after_changes(spark, data_dir)
+    work = scratch_dir(spark, "department_means")
+    write_parquet(department_figures(table), f"{work}/figures")
+    mean = (F.col("age_sum") / F.when(F.col("ages") > 0, F.col("ages"))).alias("avg_age")
+    figures = spark.read.parquet(f"{work}/figures").select("version", "department", "headcount", mean)
+    for version in range(1, table.latest_version() + 1):
+        latest = figures.where(F.col("version") <= version).groupBy("department").agg(F.max_by(F.struct("headcount", "avg_age"), "version").alias("f"))
+        write_parquet(latest.where("f.headcount > 0").select("department", "f.*").coalesce(1), f"{work}/published")
+    batch_of = F.broadcast(table.history().select("version", F.col("tag").cast("long").alias("batch_id")).where("tag IS NOT NULL"))  # one row per version
+    return figures.join(batch_of, "version").select("batch_id", "department", "headcount", "avg_age")
+
+
 def diff_versions(old: DataFrame, new: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """Rows inserted, deleted and updated between two states, compared by ``key``.
 
@@ -309,14 +345,14 @@ def staff_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def run_sql(spark: SparkSession, text: str, tables: dict[str, str]) -> DataFrame:
-    """Run an ANSI-mode SQL query over catalog tables of any format.
+def run_sql(spark: SparkSession, text: str, tables: dict[str, str] | None = None) -> DataFrame:
+    """Run an ANSI-mode SQL query that names tables and views of the catalog, as in ``FROM raw.orders``.
 
-    The text names a table in braces, as in ``FROM {orders} o``; ``tables`` maps these names to
-    catalog tables, which are read through ``read_table`` (latest version, typed columns). The
-    session's settings and temporary views stay as they were.
+    Tables that aren't stored as Spark's own need a view to be named so, see
+    ``quarry.sources.tables.name_view``. For a single query, ``tables`` may instead map names in braces, as in
+    ``FROM {orders}``, to such tables. The session's settings and temporary views stay as they were.
     """
-    held = {name: read_table(spark, table) for name, table in tables.items()}
+    held = {name: read_table(spark, table) for name, table in (tables or {}).items()}
     ansi = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", "true")
     try:
@@ -330,22 +366,49 @@ NATION_ORDERS_SQL = """
 SELECT n.n_name AS nation, o.o_orderstatus AS status,
        count(*) AS orders, count(DISTINCT c.c_custkey) AS customers,
        sum(CAST(o.o_totalprice AS DECIMAL(18, 2))) AS revenue
-FROM {orders} o
-JOIN {customer} c ON o.o_custkey = c.c_custkey
-JOIN {nation} n ON c.c_nationkey = n.n_nationkey
+FROM raw.orders o
+JOIN raw.customer c ON o.o_custkey = c.c_custkey
+JOIN raw.nation n ON c.c_nationkey = n.n_nationkey
 GROUP BY n.n_name, o.o_orderstatus
 """
 
 
 def ansi_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders in a Parquet table, customers in a versioned table, nations in a delimited
+    """Orders as Parquet files where they lie, customers in a versioned table, nations in a delimited
     table, joined and aggregated by one ANSI SQL query."""
-    names = {table: own_name(f"raw.{table}") for table in ("orders", "customer", "nation")}
-    reload_table(load(spark, data_dir, "orders"), names["orders"], "parquet")
+    names = {table: own_name(f"raw.{table}") for table in ("customer", "nation")}
     reload_table(load(spark, data_dir, "customer"), names["customer"], "versioned")
     rejected = reload_table(load(spark, data_dir, "nation"), names["nation"], "delimited")
     write_parquet(rejected, scratch_dir(spark, "nation_rejects"))
-    return run_sql(spark, NATION_ORDERS_SQL, names)
+    for table, name in names.items():
+        name_view(spark, f"raw.{table}", name)
+    name_files(spark, "raw.orders", f"{data_dir.rstrip('/')}/orders.parquet")
+    return run_sql(spark, NATION_ORDERS_SQL)
+
+
+# One row per region of the three region tables, with its most frequent name.
+REGION_MASTER_SQL = """
+WITH held AS (
+    SELECT trim(region_id) AS region_id, trim(region_name) AS name, 'spark' AS kind FROM raw.regions_spark
+    UNION ALL SELECT trim(region_id), trim(region_name), 'hive' FROM raw.regions_hive
+    UNION ALL SELECT trim(region_id), trim(region_name), 'delta' FROM raw.regions_delta),
+named AS (
+    SELECT region_id, nullif(name, '') AS name, count(*) AS n, count_if(kind = 'spark') AS parquet_rows,
+           count_if(kind = 'hive') AS text_rows, count_if(kind = 'delta') AS versioned_rows
+    FROM held WHERE region_id IS NOT NULL GROUP BY region_id, nullif(name, ''))
+SELECT region_id, min_by(name, struct(-n, name)) FILTER (WHERE name IS NOT NULL) AS region_name, count(name) AS names,
+       sum(parquet_rows) AS parquet_rows, sum(text_rows) AS text_rows, sum(versioned_rows) AS versioned_rows
+FROM named GROUP BY region_id
+"""
+
+
+def region_master_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region once, with its usual name and its rows in each of the three region tables, built by
+    one SQL text and kept as ``com.regions``, which every run replaces."""
+    for kind, name in _loaded_regions(spark, data_dir).items():
+        name_view(spark, REGION_TABLES[kind], name)
+    reload_table(run_sql(spark, REGION_MASTER_SQL), "com.regions")
+    return read_table(spark, "com.regions")
 
 
 # ---------------------------------------------------------------------------------------
@@ -446,6 +509,35 @@ SELECT version::BIGINT AS version, upto AS batch_id, department, count(*)::BIGIN
 FROM state GROUP BY version, upto, department
 """
 
+DEPARTMENT_AVERAGE_UPKEEP_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM staff_changes WHERE staff_id IS NOT NULL),
+w AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY batch_id, staff_id
+                                                ORDER BY changed_at DESC, change_id DESC) = 1),
+b AS (SELECT 0 AS batch_id, 0 AS version UNION ALL
+      SELECT batch_id, row_number() OVER (ORDER BY batch_id) FROM (SELECT DISTINCT batch_id FROM w)),
+known AS (SELECT 0 AS batch_id, staff_id, department, age, false AS gone FROM staff
+          UNION ALL SELECT batch_id, staff_id, department, age, gone FROM w),
+state AS (SELECT b.version, b.batch_id, k.* EXCLUDE (batch_id) FROM b JOIN known k ON k.batch_id <= b.batch_id
+          QUALIFY row_number() OVER (PARTITION BY b.version, k.staff_id ORDER BY k.batch_id DESC) = 1),
+d AS (SELECT DISTINCT department FROM known),
+counted AS (SELECT b.version, b.batch_id, d.department, count(s.staff_id) AS headcount, count(s.age) AS ages, coalesce(sum(s.age), 0) AS total
+            FROM b CROSS JOIN d LEFT JOIN state s ON s.version = b.version AND s.department IS NOT DISTINCT FROM d.department AND NOT s.gone
+            GROUP BY ALL)
+SELECT batch_id, department, headcount, total / nullif(ages, 0) AS avg_age FROM counted
+QUALIFY version > 0 AND (headcount, ages, total) IS DISTINCT FROM
+    lag((headcount, ages, total)) OVER (PARTITION BY department ORDER BY version)
+"""
+
+REGION_MASTER_BUILD_SQL = f"""
+WITH u AS (SELECT trim(region_id, ' ') AS region_id, nullif(trim(region_name, ' '), '') AS name, table_type
+           FROM ({MULTI_FORMAT_UNION_SQL}) WHERE region_id IS NOT NULL),
+n AS (SELECT region_id, name, row_number() OVER (PARTITION BY region_id ORDER BY count(*) DESC, name) AS place
+      FROM u WHERE name IS NOT NULL GROUP BY region_id, name)
+SELECT u.region_id, any_value(n.name) AS region_name, count(DISTINCT u.name) AS names, count_if(table_type = 'spark')::BIGINT AS parquet_rows,
+       count_if(table_type = 'hive')::BIGINT AS text_rows, count_if(table_type = 'delta')::BIGINT AS versioned_rows
+FROM u LEFT JOIN n ON n.region_id = u.region_id AND n.place = 1 GROUP BY u.region_id
+"""
+
 ANSI_SQL_SQL = """
 SELECT n.n_name AS nation, o.o_orderstatus AS status,
        count(*)::BIGINT AS orders, count(DISTINCT c.c_custkey)::BIGINT AS customers,

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from quarry.context import reads_from, shared_root
 from quarry.sources.files import UnsafeOverwriteError
-from quarry.sources.versioned import VersionedTable
+from quarry.sources.versioned import VersionedTable, latest_version_sql
 
 FORMAT_KEY = "quarry.format"
 SCHEMA_KEY = "quarry.schema"
@@ -148,6 +148,36 @@ def read_table(spark: SparkSession, name: str, version: int | None = None) -> Da
     return spark.table(name)
 
 
+def name_view(spark: SparkSession, view: str, table: str) -> None:
+    """Let SQL texts name ``table``, of any format, as ``view`` (``db.name``).
+
+    The view reads the table as it is at the time of each query, with typed columns: a delimited
+    table's lines are split, of a versioned one the latest version is shown. An earlier view of that
+    name is replaced; a table of that name is an error.
+    """
+    props = table_properties(spark, table)
+    fmt, schema = props.get(FORMAT_KEY, "parquet"), T.StructType.fromJson(json.loads(props[SCHEMA_KEY]))
+    columns = ", ".join(f"`{f.name}`" for f in schema.fields)
+    text = f"SELECT {columns} FROM {table}"
+    if fmt == "delimited":
+        parts = f"split(value, '{_quote(_literal_regex(props.get(SEP_KEY, ',')))}', -1)"
+        fields = [f"try_cast(nullif(get({parts}, {i}), '{_quote(NULL_MARKER)}') AS {f.dataType.simpleString()}) AS `{f.name}`" for i, f in enumerate(schema.fields)]
+        text = f"SELECT {', '.join(fields)} FROM {table}"
+    elif fmt == "versioned":
+        text = f"SELECT {columns} FROM ({latest_version_sql(props[ROOT_KEY])})"
+    _create_view(spark, view, text)
+
+
+def name_files(spark: SparkSession, view: str, path: str) -> None:
+    """Let SQL texts name the Parquet files at ``path`` as ``view``, where they lie."""
+    _create_view(spark, view, f"SELECT * FROM parquet.`{path}`")
+
+
+def _create_view(spark: SparkSession, view: str, text: str) -> None:
+    ensure_database(spark, _split_name(view)[0] or "default")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {text}")
+
+
 def union_tables(spark: SparkSession, *names: str) -> DataFrame:
     """The rows of several tables of any format as one relation, by column position."""
     from quarry.operators.relational import union_all

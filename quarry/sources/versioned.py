@@ -7,8 +7,8 @@ first version that it made:
 
 - ``rows``: the rows it added: the table's columns, ``_row`` (a number within the commit),
   ``_since`` and, for rows that a later version of the same write drops again, ``_until``.
-- ``ends``: the rows of earlier commits that it dropped: ``_of`` (their commit), ``_row`` and
-  ``_until``.
+- ``ends``: the rows of earlier commits that it dropped, once more, with ``_of`` (their commit),
+  ``_row`` and ``_until``. So what a version changed can be read without the rest of the table.
 - ``versions``: one row for each version that it made, written last. What a stopped write leaves in
   the other folders belongs to no version and is passed over.
 
@@ -31,7 +31,6 @@ from quarry.context import DEFAULT_BROADCAST_ROWS, bounded_broadcast, path_exist
 from quarry.operators.changes import merge, update_where
 
 VERSIONS = "version long, committed_at timestamp, operation string, num_rows long, ended long, tag string, schema string, _commit long"
-ENDS = "_of long, _row long, _until long, _commit long"
 PLACE = ["_commit", "_row", "_since", "_until"]
 
 
@@ -60,7 +59,8 @@ class VersionedTable:
         table = cls(spark, root)
         df = initial if initial is not None else spark.createDataFrame([], schema)
         table._known = []
-        table._change("CREATE TABLE", None, added=_conform(df, schema))
+        added = _conform(df, schema)
+        table._change("CREATE TABLE", None, added, added.limit(0).withColumns({"_commit": F.lit(0), "_row": F.lit(0)}))
         return table
 
     # -- versions ------------------------------------------------------------------------
@@ -121,10 +121,23 @@ class VersionedTable:
         rows = rows.join(ends, ["_commit", "_row"], "left")
         return rows.withColumn("_until", F.coalesce("_end", "_until")).drop("_commit", "_row", "_end")
 
+    def changes(self, after: int = 0) -> DataFrame:
+        """The rows that came (``sign`` 1) and went (-1) with each ``version`` later than ``after``.
+
+        An updated row went with its old values and came with its new ones. Only what later writes
+        stored is read.
+        """
+        commit = max(v["_commit"] for v in self._versions() if v.version <= after + 1)
+        rows, ends = (self._stored(folder, self._versions()).where(F.col("_commit") >= commit) for folder in ("rows", "ends"))
+        columns = self.schema().names
+        parts = [(rows, "_since", 1), (rows.where("_until IS NOT NULL"), "_until", -1), (ends, "_until", -1)]
+        came, closed, went = (df.select(*columns, F.col(version).alias("version"), F.lit(sign).alias("sign")) for df, version, sign in parts)
+        return came.union(closed).union(went).where(F.col("version") > after)
+
     def _stored(self, folder: str, versions: list[Row]) -> DataFrame:
         """What the commits of ``versions`` wrote, without what stopped writes left behind."""
         fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema().fields)
-        schema = f"{fields}, _row long, _since long, _until long, _commit long" if folder == "rows" else ENDS
+        schema = f"{fields}, {'_since' if folder == 'rows' else '_of'} long, _row long, _until long, _commit long"
         commits = {v["_commit"] for v in versions}
         unfinished = sorted(set(range(max(commits))) - commits - {v.version for v in versions})
         stored = self.spark.read.schema(schema).parquet(f"{self.root}/{folder}").where(F.col("_commit") <= max(commits))
@@ -189,8 +202,8 @@ class VersionedTable:
         n, before = self._next(), self._versions()
         came, went, closed = Counter(), Counter(), Counter()
         shift = {name: (F.col(name) + F.lit(n - 1)).cast("long").alias(name) for name in ("_since", "_until")}
+        columns = [F.col(f"`{f.name}`").cast(f.dataType) for f in schema.fields]
         if added is not None:
-            columns = [F.col(f"`{f.name}`").cast(f.dataType) for f in schema.fields]
             path = f"{self.root}/rows/_commit={n}"
             added.select(*columns, F.monotonically_increasing_id().alias("_row"), *shift.values()).write.parquet(path)
             for r in self.spark.read.schema("_since long, _until long").parquet(path).groupBy("_since", "_until").count().collect():
@@ -198,7 +211,7 @@ class VersionedTable:
                 went[r[1]] += r[2]
         if ended is not None:
             path = f"{self.root}/ends/_commit={n}"
-            ended.select(F.col("_commit").alias("_of"), "_row", shift["_until"]).write.parquet(path)
+            ended.select(*columns, F.col("_commit").cast("long").alias("_of"), F.col("_row").cast("long"), shift["_until"]).write.parquet(path)
             closed.update({r[0]: r[1] for r in self.spark.read.schema("_until long").parquet(path).groupBy("_until").count().collect()})
         now, total, made = dt.datetime.now(dt.timezone.utc), before[-1].num_rows if before else 0, []
         for version, tag in enumerate(tags, n):
@@ -219,6 +232,13 @@ class VersionedTable:
         return n
 
 
+def latest_version_sql(root: str) -> str:
+    """SQL that reads the latest version of the table at ``root``, whichever it is by then."""
+    done = f"_commit IN (SELECT _commit FROM parquet.`{root}/versions`)"
+    ends = f"SELECT _of, _row FROM parquet.`{root}/ends` WHERE {done}"
+    return f"SELECT r.* FROM parquet.`{root}/rows` r LEFT ANTI JOIN ({ends}) e ON r._commit = e._of AND r._row = e._row WHERE r._until IS NULL AND r.{done}"
+
+
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Match ``df`` to ``schema`` by position, casting each column to its declared type."""
     if len(df.columns) != len(schema.fields):

@@ -8,6 +8,7 @@ import random
 from quarry.context import scratch_dir
 from quarry.functions import eventlog as EL
 from quarry.operators.graph import longest_paths
+from quarry.plans.eventlog import peak_concurrency
 from quarry.plans import eventlog as P
 
 PATH = "hdfs://nn/spark-logs/eventlog_v2_app_1/events_1_app_1"
@@ -103,3 +104,14 @@ def test_longest_path_random_dags(spark):
         allp = [p for n in dag for p in paths(n)]
         best = max(l for l, _ in allp)
         assert got[j] == (best, min(c for l, c in allp if l == best)), j
+
+
+def test_jobs_without_stages_and_tasks_without_times_count(spark):
+    dag = spark.createDataFrame(
+        [("a", 1, None, 0, []), ("a", 2, 5, 7, [4]), ("a", 3, 1, 1, [2]), ("a", 3, 2, 1, [1]), ("a", 3, 3, 4, [])],
+        "app_id string, job_id int, node int, weight long, parents array<int>",
+    )
+    # job 3 has a cycle of two stages, and one stage beside it
+    assert {r.job_id: (r.length, r.nodes) for r in longest_paths(dag, ["app_id", "job_id"]).collect()} == {1: (0, 0), 2: (7, 1), 3: (4, 1)}
+    tasks = spark.createDataFrame([("a", 5, None), ("b", 3, 9), ("b", 4, 5), ("b", None, 1), ("c", 2, 2)], "app_id string, launch_ms long, finish_ms long")
+    assert {r.app_id: (r.max_running, r.first_peak_ms) for r in peak_concurrency(tasks).collect()} == {"a": (0, None), "b": (2, 4), "c": (0, 2)}

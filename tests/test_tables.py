@@ -57,7 +57,7 @@ def test_versions_stay_readable_and_unfinished_write_is_ignored(spark):
     t.delete(F.col("id") == 1)
     # Rows and ends without a version, as left by a write that stopped half way.
     spark.createDataFrame([(9, "junk", 0, 4, None)], "id long, v string, _row long, _since long, _until long").write.parquet(f"{root}/rows/_commit=4")
-    spark.createDataFrame([(1, 1, 4)], "_of long, _row long, _until long").write.parquet(f"{root}/ends/_commit=4")
+    spark.createDataFrame([(2, "y", 1, 1, 4)], "id long, v string, _of long, _row long, _until long").write.parquet(f"{root}/ends/_commit=4")
     fresh = VersionedTable(spark, root)
     assert sorted(r.id for r in fresh.read().collect()) == [2, 3]
     assert sorted(r.id for r in fresh.read(2).collect()) == [1, 2, 3]
@@ -86,3 +86,34 @@ def test_positional_append(spark):
     TB.reload_table(spark.createDataFrame([("x", 1)], "s string, n int"), "raw.pos_check", "parquet")
     TB.append(spark.createDataFrame([("y", 2)], "other string, name int"), "raw.pos_check")
     assert sorted(tuple(r) for r in TB.read_table(spark, "raw.pos_check").collect()) == [("x", 1), ("y", 2)]
+
+
+def test_views_name_tables_of_every_format(spark):
+    rows = [(1, "a'b\\c", 2.5), (2, None, None), (3, "", 0.0)]
+    df = spark.createDataFrame(rows, "id long, name string, x double")
+    for fmt in TB.FORMATS:
+        name = TB.own_name("raw.viewed")
+        TB.reload_table(df, name, fmt, sep="|")
+        TB.name_view(spark, f"raw.view_{fmt}", name)
+        shown = lambda: spark.sql(f"SELECT * FROM raw.view_{fmt}")
+        assert shown().dtypes == df.dtypes and sorted(map(tuple, shown().collect())) == rows
+        TB.append(df.limit(1), name)  # a view shows the table as it is by then
+        assert shown().count() == 4
+    TB.versioned(spark, name).delete(F.col("id") != 2)
+    assert [tuple(r) for r in shown().collect()] == [(2, None, None)]
+    with pytest.raises(Exception, match="regions_plain"):
+        TB.reload_table(df, "raw.regions_plain")
+        TB.name_view(spark, "raw.regions_plain", name)  # never replaces a table
+
+
+def test_changes_hold_what_came_and_went(spark):
+    table = VersionedTable.create(spark, scratch_dir(spark, "changes"), spark.createDataFrame([], "id long, v long").schema, spark.createDataFrame([(1, 1), (2, 2), (2, 2)], "id long, v long"))
+    table.update(F.col("id") == 1, {"v": F.lit(5)})
+    table.append(spark.createDataFrame([(3, 3)], "id long, v long"))
+    table.merge(spark.createDataFrame([(3, 4), (9, 9)], "id long, v long"), "id")
+    want = [(1, 1, 1, -1), (1, 5, 1, 1), (3, 3, 2, 1), (3, 3, 3, -1), (3, 4, 3, 1), (9, 9, 3, 1)]
+    assert sorted(map(tuple, table.changes().collect())) == want
+    assert sorted(map(tuple, table.changes(after=2).collect())) == want[3:]
+    assert sorted(map(tuple, table.intervals().collect()), key=str) == sorted(
+        [(1, 1, 0, 1), (2, 2, 0, None), (2, 2, 0, None), (1, 5, 1, None), (3, 3, 2, 3), (3, 4, 3, None), (9, 9, 3, None)], key=str
+    )
