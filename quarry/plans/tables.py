@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.context import load, scratch_dir
+from quarry.context import bounded_broadcast, load, scratch_dir
 from quarry.operators.sequence import running_sum, with_neighbors
 from quarry.plans.staff import batch_winners
 from quarry.sources.files import write_parquet
@@ -309,6 +309,52 @@ def department_average_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.join(batch_of, "version").select("batch_id", "department", "headcount", "avg_age")
 
 
+def withdraw_batch(table: VersionedTable, winners: DataFrame, batch: int) -> DataFrame:
+    """Take one batch of changes back out of the staff table, later batches staying in force.
+
+    ``winners`` are the changes of all batches that the table has taken. Only people whom the batch
+    changed are worked out anew, from version 0 and their other changes, batches withdrawn earlier left out
+    as well. Those who come out different make a new version; if nobody does, there is none.
+
+    Returns their rows as they are afterwards: the columns of the table, null for people who are
+    gone, and ``effect``: 'changed', 'returned' or 'removed'.
+    """
+    spark, work = table.spark, scratch_dir(table.spark, "withdrawal")
+    withdrawn = [batch, *(-int(tag) for tag in table.tags() if tag.startswith("-"))]
+    write_parquet(winners.where(F.col("batch_id") == batch).select("staff_id").distinct(), f"{work}/people")
+    people = bounded_broadcast(spark.read.parquet(f"{work}/people"))
+    others = winners.join(people, "staff_id", "left_semi").where(~F.col("batch_id").isin(withdrawn))
+    batches = [r.batch_id for r in others.select("batch_id").distinct().orderBy("batch_id").collect()]  # a few rows
+    first = table.read(0).join(people, "staff_id", "left_semi").withColumns({"_commit": F.lit(0), "_row": F.lit(0)})
+    added, ended = intervals_from_batches(first, others, batches)
+    columns = table.schema().names
+    after = added.where("_until IS NULL").select(columns).union(first.join(ended, "staff_id", "left_anti").select(columns))
+    before = table.places().join(people, "staff_id", "left_semi")
+
+    whole = F.struct(*columns)
+    old = before.select("staff_id", whole.alias("old"), "_commit", "_row")
+    both = old.join(after.select("staff_id", whole.alias("new")), "staff_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    effect = F.when(F.col("old").isNull(), "returned").when(F.col("new").isNull(), "removed").otherwise("changed")
+    write_parquet(both.withColumn("effect", effect), f"{work}/differences")
+    found = spark.read.parquet(f"{work}/differences")
+    if found.limit(1).count():
+        added = found.where("new IS NOT NULL").select("new.*").withColumns({"_since": F.lit(1), "_until": F.lit(None)})
+        ended = found.where("old IS NOT NULL").select("old.*", "_commit", "_row").withColumn("_until", F.lit(1))
+        table.commit_intervals("WITHDRAW", [str(-batch)], added, ended)
+    return found.select("staff_id", "effect", *[F.col("new")[c].alias(c) for c in columns if c != "staff_id"])
+
+
+#: The batch that ``faulty_batch_withdrawal`` takes back.
+FAULTY_BATCH = 10
+
+
+def faulty_batch_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose records change when one batch is withdrawn after all batches were applied, and how."""
+    table = staff_table_after_changes(spark, data_dir)
+    found = withdraw_batch(table, batch_winners(load(spark, data_dir, "staff_changes")), FAULTY_BATCH)
+    return found.select("staff_id", "effect", "name", "department", "age", "updated_at")
+
+
 def diff_versions(old: DataFrame, new: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """Rows inserted, deleted and updated between two states, compared by ``key``.
 
@@ -528,6 +574,28 @@ QUALIFY version > 0 AND (headcount, ages, total) IS DISTINCT FROM
     lag((headcount, ages, total)) OVER (PARTITION BY department ORDER BY version)
 """
 
+FAULTY_BATCH_WITHDRAWAL_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM staff_changes WHERE staff_id IS NOT NULL),
+w AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY batch_id, staff_id
+                                                ORDER BY changed_at DESC, change_id DESC) = 1),
+sides AS (SELECT 'before' AS side, * FROM w UNION ALL SELECT 'after', * FROM w WHERE batch_id <> {FAULTY_BATCH}),
+last AS (SELECT *, bool_or(gone) OVER (PARTITION BY side, staff_id) AS ever_gone FROM sides
+         QUALIFY row_number() OVER (PARTITION BY side, staff_id ORDER BY batch_id DESC) = 1),
+state AS (
+    SELECT l.side, l.staff_id, l.name, l.department, l.age, CASE WHEN NOT ever_gone THEN s.email END AS email,
+           CASE WHEN NOT ever_gone THEN s.hired_at END AS hired_at, l.changed_at AS updated_at
+    FROM last l LEFT JOIN staff s USING (staff_id) WHERE NOT l.gone
+    UNION ALL
+    SELECT side, s.* FROM staff s CROSS JOIN (VALUES ('before'), ('after')) AS x(side)
+    WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.side = x.side AND l.staff_id = s.staff_id)),
+b AS (SELECT * EXCLUDE (side) FROM state WHERE side = 'before'),
+a AS (SELECT * EXCLUDE (side) FROM state WHERE side = 'after')
+SELECT coalesce(a.staff_id, b.staff_id) AS staff_id,
+       CASE WHEN b.staff_id IS NULL THEN 'returned' WHEN a.staff_id IS NULL THEN 'removed' ELSE 'changed' END AS effect,
+       a.name, a.department, a.age, a.updated_at
+FROM a FULL JOIN b ON a.staff_id = b.staff_id WHERE a IS DISTINCT FROM b
+"""
+
 REGION_MASTER_BUILD_SQL = f"""
 WITH u AS (SELECT trim(region_id, ' ') AS region_id, nullif(trim(region_name, ' '), '') AS name, table_type
            FROM ({MULTI_FORMAT_UNION_SQL}) WHERE region_id IS NOT NULL),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.context import load, scratch_dir
 from quarry.plans.staff import apply_batch, batch_winners
-from quarry.plans.tables import apply_change_feed, apply_winners
+from quarry.plans.tables import apply_change_feed, apply_winners, withdraw_batch
 from quarry.sources.versioned import VersionedTable
 
 
@@ -56,3 +56,21 @@ def test_resume_applies_only_new_batches(spark):
     assert table.read(2).count() == 0
     final = table.read().collect()
     assert [(r.name, r.department, r.email) for r in final] == [("c", "D4", None)]
+
+
+def test_withdrawn_batches_are_as_if_never_delivered(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    staff, changes = load(spark, data_dir, "staff"), load(spark, data_dir, "staff_changes").where("batch_id <= 12")
+    work = scratch_dir(spark, "withdrawal_check")
+    table = VersionedTable.create(spark, f"{work}/all", staff.schema, staff)
+    apply_change_feed(table, changes, f"{work}/all_work")
+    latest, winners = table.latest_version(), batch_winners(changes)
+    kept = _state(table.read(latest))
+    for withdrawn in ([3], [3, 7]):
+        assert withdraw_batch(table, winners, withdrawn[-1]).count() > 0
+        without = VersionedTable.create(spark, f"{work}/without_{len(withdrawn)}", staff.schema, staff)
+        apply_change_feed(without, changes.where(~F.col("batch_id").isin(withdrawn)), f"{work}/work_{len(withdrawn)}")
+        assert _state(table.read()) == _state(without.read())
+    assert withdraw_batch(table, winners, 7).count() == withdraw_batch(table, winners, 99).count() == 0
+    assert table.latest_version() == latest + 2 and _state(table.read(latest)) == kept
+    assert apply_winners(table, winners) == 0

@@ -62,6 +62,7 @@ CASES = [
     (tables.department_headcount_by_batch, tables.DEPARTMENT_HEADCOUNT_BY_BATCH_SQL),
     (tables.department_average_upkeep, tables.DEPARTMENT_AVERAGE_UPKEEP_SQL),
     (tables.region_master_build, tables.REGION_MASTER_BUILD_SQL),
+    (tables.faulty_batch_withdrawal, tables.FAULTY_BATCH_WITHDRAWAL_SQL),
     (eventlog.eventlog_stage_summary, eventlog.EVENTLOG_STAGE_SUMMARY_SQL),
     (eventlog.eventlog_parse_quarantine, eventlog.EVENTLOG_PARSE_QUARANTINE_SQL),
     (eventlog.eventlog_task_table, eventlog.EVENTLOG_TASK_TABLE_SQL),
