@@ -155,7 +155,7 @@ def learned_weights(buckets: np.ndarray, pair: np.ndarray, word: np.ndarray, uni
         parts = weights[buckets] * given
         parts *= (n / parts.sum(axis=1))[:, None]
         total = np.stack([np.bincount(buckets, column, 64) for column in parts.T], axis=1)
-        total += [0.5, 0.4, 0.1]  # one more token, so that no weight is ever zero
+        total = total + [0.5, 0.4, 0.1]  # one more token, so that no weight is ever zero
         weights = total / total.sum(axis=1, keepdims=True)
     weights[0, 0] = 0
     weights[0] /= weights[0].sum()
