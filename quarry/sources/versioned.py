@@ -57,10 +57,11 @@ class VersionedTable:
     ) -> VersionedTable:
         """Create the table as version 0: empty, or holding ``initial`` (by position)."""
         table = cls(spark, root)
-        df = initial if initial is not None else spark.createDataFrame([], schema)
+        empty = spark.range(0, numPartitions=1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        df = initial if initial is not None else empty
         table._known = []
         added = _conform(df, schema)
-        table._change("CREATE TABLE", None, added, added.limit(0).withColumns({"_commit": F.lit(0), "_row": F.lit(0)}))
+        table._change("CREATE TABLE", None, added, _conform(empty, schema).withColumns({"_commit": F.lit(0), "_row": F.lit(0)}))
         return table
 
     # -- versions ------------------------------------------------------------------------
@@ -206,20 +207,24 @@ class VersionedTable:
         if added is not None:
             path = f"{self.root}/rows/_commit={n}"
             added.select(*columns, F.monotonically_increasing_id().alias("_row"), *shift.values()).write.parquet(path)
-            for r in self.spark.read.schema("_since long, _until long").parquet(path).groupBy("_since", "_until").count().collect():
+            rows = self.spark.read.schema("_since long, _until long").parquet(path)
+            for r in rows.groupBy("_since", "_until").count().collect() if len(tags) > 1 else [(n, None, rows.count())]:
                 came[r[0]] += r[2]
                 went[r[1]] += r[2]
         if ended is not None:
             path = f"{self.root}/ends/_commit={n}"
             ended.select(*columns, F.col("_commit").cast("long").alias("_of"), F.col("_row").cast("long"), shift["_until"]).write.parquet(path)
-            closed.update({r[0]: r[1] for r in self.spark.read.schema("_until long").parquet(path).groupBy("_until").count().collect()})
+            ends = self.spark.read.schema("_until long").parquet(path)
+            closed.update(dict(map(tuple, ends.groupBy("_until").count().collect())) if len(tags) > 1 else {n: ends.count()})
         now, total, made = dt.datetime.now(dt.timezone.utc), before[-1].num_rows if before else 0, []
         for version, tag in enumerate(tags, n):
             total += came[version] - went[version] - closed[version]
             made.append((version, now, operation, total, closed[version], None if tag is None else str(tag), schema.json()))
-        versions = self.spark.createDataFrame(made, VERSIONS.removesuffix(", _commit long"))
-        versions.coalesce(1).write.parquet(f"{self.root}/versions/_commit={n}")
-        return self.refresh().latest_version()
+        fields = [field.split(" ") for field in VERSIONS.split(", ")]
+        rows = F.array(*[F.struct(*[F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(row, fields)]) for row in made])
+        self.spark.range(1, numPartitions=1).select(F.inline(rows)).write.parquet(f"{self.root}/versions/_commit={n}")
+        self._known = before + [Row(*[name for name, _ in fields])(*row, n) for row in made]
+        return self._known[-1].version
 
     def _next(self) -> int:
         """The number of the next version; numbers of writes that never finished stay unused."""
