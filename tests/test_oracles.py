@@ -7,7 +7,7 @@ import os
 import pytest
 
 from oracle import assert_same_rows
-from quarry.plans import daily, eventlog, gateway, listing, mart, staff, tables, words
+from quarry.plans import daily, eventlog, gateway, listing, mart, staff, tables, usage, words
 from quarry.streaming import stages as stream_stages
 from quarry.streaming import words as stream_words
 
@@ -87,6 +87,8 @@ CASES = [
     (gateway.executor_idle_time, gateway.EXECUTOR_IDLE_TIME_SQL),
     (gateway.scheduler_pool_wait, gateway.SCHEDULER_POOL_WAIT_SQL),
     (gateway.sql_statement_report, gateway.SQL_STATEMENT_REPORT_SQL),
+    (usage.cluster_hourly_usage, usage.CLUSTER_HOURLY_USAGE_SQL),
+    (usage.table_usage_report, usage.TABLE_USAGE_REPORT_SQL),
     (daily.daily_change_table, daily.DAILY_CHANGE_TABLE_SQL),
     (mart.staff_mart_build, mart.STAFF_MART_BUILD_SQL),
     (stream_words.streaming_word_count, stream_words.WORD_COUNTS_SQL),
