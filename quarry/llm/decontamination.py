@@ -22,13 +22,26 @@ def _words(text: str) -> Column:
     return F.filter(F.split(lowered, r"[\x20\x09-\x0D]+"), lambda word: word != "")
 
 
-def _shingles(words: str) -> Column:
-    """Hashes of all runs of ``SHINGLE_WORDS`` words, in order; empty if there are fewer words."""
-    places = f"sequence(0, size({words}) - {SHINGLE_WORDS})"
+def _shingles(words: str, step: int = 1) -> Column:
+    """Hashes of the runs of ``SHINGLE_WORDS`` words that start at every ``step``-th word, in order;
+    empty if there are fewer words."""
+    places = f"sequence(0, size({words}) - {SHINGLE_WORDS}, {step})"
     hashed = ", ".join(f"{words}[i + {k}]" for k in range(SHINGLE_WORDS))
     return F.expr(f"if(size({words}) < {SHINGLE_WORDS}, array(), transform({places}, i -> xxhash64({hashed})))")
 
 
+def probe_step(fewest: int) -> int:
+    """Largest step at which probing the shingles of a text still meets every match, if no item has
+    fewer than ``fewest`` shingles.
+
+    A matching window of m shingles, at least 0.8 times as many as its item has, lacks at most m / 9
+    of them in the item. So one of its probed places is common if these are more than m / 9. The
+    step that this allows is smallest at a multiple of 9, and grows from one multiple to the next.
+    """
+    low, lacking = -(-PERCENT * fewest // 100), lambda m: m * (100 - PERCENT) // (100 + PERCENT)
+    return min(m // (lacking(m) + 1) for m in range(low, low + (100 + PERCENT) // (100 - PERCENT) + 1))
+
+
 def _starts() -> Column:
     """First words of the windows of ``n`` words that hold enough of the places ``at``.
 
@@ -71,7 +84,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     A window of as many words as the item has matches if the weighted Jaccard similarity of
     their five-word shingles is at least 0.8.
 
-    1. Windows as long as an item are laid at every place where enough of their shingles are
+    1. Texts are probed at every few words for shingles of an item; no other text can match.
+       Windows as long as an item are laid in them at every place where enough of their shingles are
        found in items of that length, in any order. No other window can reach the similarity.
     2. Windows and items get SimHash fingerprints. Both are looked up by the blocks of their
        bits, so that all pairs within the radius meet, each once.
@@ -84,11 +98,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = benchmark.select(F.col(item_col).alias("item"), _words(item_text_col).alias("words")).select("item", F.size("words").alias("n"), _shingles("words").alias("shingles")).where(F.size("shingles") > 0).dropDuplicates()
     items = stored(items, "items")
     known = stored(items.select("n", F.explode("shingles").alias("s")).distinct(), "item_shingles")
+    fewest = items.agg(F.min(F.size("shingles"))).first()[0]
     texts = docs.select(F.struct(F.col(id_col).alias("id")).alias("doc"), _words(text_col).alias("words"))
+    probed = texts.select("doc", F.explode(_shingles("words", probe_step(fewest or 1))).alias("s"))
+    hit = stored(probed.join(known, "s", "left_semi").select("doc").distinct(), "probed")
+    texts = stored(texts.join(hit, texts["doc"].eqNullSafe(hit["doc"]), "left_semi").distinct(), "probed_texts")
     placed = texts.select("doc", F.size("words").alias("length"), F.posexplode(_shingles("words")).alias("at", "s")).join(known, "s")
-    starts = placed.where("length >= 5").groupBy("doc", "length", "n").agg(F.sort_array(F.collect_set("at")).alias("at")).select("doc", F.explode(_starts()).alias("start"), "n").distinct()
+    starts = placed.groupBy("doc", "length", "n").agg(F.sort_array(F.collect_set("at")).alias("at")).select("doc", F.explode(_starts()).alias("start"), "n").distinct()
     wanted = stored(starts.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("windows")), "windows")
-    cut = texts.distinct().join(wanted, texts["doc"].eqNullSafe(wanted["doc"])).select(wanted["doc"], "words", F.explode("windows").alias("w"))
+    cut = texts.join(wanted, texts["doc"].eqNullSafe(wanted["doc"])).select(wanted["doc"], "words", F.explode("windows").alias("w"))
     cut = cut.select("doc", "w.start", "w.n", F.expr("slice(words, w.start + 1, w.n)").alias("words")).select("doc", "start", "n", _shingles("words").alias("shingles"))
 
     windows = stored(_fingerprints(cut, ["doc", "start", "n"]), "window_prints")
