@@ -17,9 +17,11 @@ RADIUS = 22
 
 
 def _words(text: str) -> Column:
-    """Words between ASCII white space, A to Z lowered; null has none."""
-    lowered = F.translate(F.coalesce(F.col(text).cast("string"), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.filter(F.split(lowered, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    """Words between ASCII white space, A to Z lowered; a text without words gives an empty one."""
+    whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    # lower() also changes other letters, translate() takes far longer
+    lowered = F.when(F.octet_length(whole) == F.length(whole), F.lower(whole)).otherwise(F.translate(whole, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    return F.split(F.btrim(lowered, F.lit(" \t\n\x0b\x0c\r")), r"[\x20\x09-\x0D]+")
 
 
 def _shingles(words: str, step: int = 1) -> Column:
@@ -99,15 +101,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = stored(items, "items")
     known = stored(items.select("n", F.explode("shingles").alias("s")).distinct(), "item_shingles")
     fewest = items.agg(F.min(F.size("shingles"))).first()[0]
-    texts = docs.select(F.struct(F.col(id_col).alias("id")).alias("doc"), _words(text_col).alias("words"))
-    probed = texts.select("doc", F.explode(_shingles("words", probe_step(fewest or 1))).alias("s"))
+    texts = docs.select(F.struct(F.col(id_col).alias("id")).alias("doc"), F.col(text_col).alias("text"))
+    probed = texts.select("doc", _words("text").alias("words")).select("doc", F.explode(_shingles("words", probe_step(fewest or 1))).alias("s"))
     hit = stored(probed.join(known, "s", "left_semi").select("doc").distinct(), "probed")
-    texts = stored(texts.join(hit, texts["doc"].eqNullSafe(hit["doc"]), "left_semi").distinct(), "probed_texts")
-    placed = texts.select("doc", F.size("words").alias("length"), F.posexplode(_shingles("words")).alias("at", "s")).join(known, "s")
+    texts = texts.join(hit, texts["doc"].eqNullSafe(hit["doc"]), "left_semi").select("doc", _words("text").alias("words"))
+    texts = stored(texts.select("doc", F.size("words").alias("length"), _shingles("words").alias("shingles")).distinct(), "probed_texts")
+    placed = texts.select("doc", "length", F.posexplode("shingles").alias("at", "s")).join(known, "s")
     starts = placed.groupBy("doc", "length", "n").agg(F.sort_array(F.collect_set("at")).alias("at")).select("doc", F.explode(_starts()).alias("start"), "n").distinct()
     wanted = stored(starts.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("windows")), "windows")
-    cut = texts.join(wanted, texts["doc"].eqNullSafe(wanted["doc"])).select(wanted["doc"], "words", F.explode("windows").alias("w"))
-    cut = cut.select("doc", "w.start", "w.n", F.expr("slice(words, w.start + 1, w.n)").alias("words")).select("doc", "start", "n", _shingles("words").alias("shingles"))
+    cut = texts.join(wanted, texts["doc"].eqNullSafe(wanted["doc"])).select(wanted["doc"], "shingles", F.explode("windows").alias("w"))
+    cut = cut.select("doc", "w.start", "w.n", F.expr(f"slice(shingles, w.start + 1, w.n - {SHINGLE_WORDS - 1})").alias("shingles"))
 
     windows = stored(_fingerprints(cut, ["doc", "start", "n"]), "window_prints")
     index = stored(_fingerprints(items, ["item", "n"]).withColumn("key", F.xxhash64("item", "n")), "item_prints")
