@@ -45,7 +45,7 @@ def start_change_apply(changes: DataFrame, table: VersionedTable, checkpoint: st
 
 def staff_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed. Its files arrive together, so that no batch is split."""
-    return table_stream(spark, data_dir, "staff_changes", files_per_trigger=None)
+    return table_stream(spark, data_dir, "staff_changes", bytes_per_trigger=None)
 
 
 def streaming_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,15 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators.relational import latest_per_key
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = 1) -> DataFrame:
+# Waiting files that a micro-batch takes, in bytes. Every micro-batch has a fixed cost, because it commits
+# each partition of the state, so their number must follow the size of the input, not its number of files.
+BYTES_PER_TRIGGER = 1 << 30
+
+
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int | None = BYTES_PER_TRIGGER
+) -> DataFrame:
     """A table below ``data_dir`` as a file stream, be it one file or a folder of part files.
 
-    Without ``files_per_trigger``, all files there arrive in one micro-batch.
+    A micro-batch takes files of up to ``bytes_per_trigger`` bytes together, and at least one file.
+    Without ``bytes_per_trigger``, all files there arrive in one micro-batch.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if file_system.getFileStatus(hadoop_path).isDirectory():

@@ -102,3 +102,23 @@ def test_stage_summary_stream_survives_restart(spark):
     lines = spark.createDataFrame([(path, i, l) for i, l in enumerate(first + second)], schema)
     want = {(r.stage_id, r.tasks, r.executor_run_time_ms) for r in stage_summary(EL.task_ends(EL.events(lines))).collect()}
     assert got == want == {(0, 2, 16), (1, 1, 7)}
+
+
+def test_stage_summary_takes_small_files_together(spark, tmp_path):
+    import json
+
+    from quarry.functions import eventlog as EL
+    from quarry.streaming import stages as SS
+
+    # Event lines made up for the test: six tasks of one stage, in six files.
+    path = "hdfs://nn/spark-logs/eventlog_v2_app_9/events_1_app_9"
+    task = {"Event": EL.TASK_END, "Stage ID": 3, "Stage Attempt ID": 0, "Task Metrics": {"Executor Run Time": 5}}
+    lines = [(path, i, json.dumps(task | {"Task Info": {"Task ID": i, "Failed": False}})) for i in range(6)]
+    for line in lines:
+        spark.createDataFrame([line], "log_path string, line_no long, line string").write.mode("append").parquet(
+            f"{tmp_path}/eventlog_lines.parquet"
+        )
+    out = f"{tmp_path}/out"
+    run_to_end(SS.start_stage_summary(SS.eventlog_lines_stream(spark, str(tmp_path)), out, f"{tmp_path}/cp"))
+    assert [(r.stage_id, r.tasks, r.executor_run_time_ms) for r in SS.current_summary(spark, out).collect()] == [(3, 6, 30)]
+    assert spark.read.parquet(out).select("batch").distinct().count() == 1
