@@ -9,7 +9,7 @@ from quarry.context import scratch_dir
 from quarry.sources.versioned import VersionedTable
 from quarry.streaming import changes as SC
 from quarry.streaming import words as SW
-from quarry.streaming.snapshots import run_to_end
+from quarry.streaming.snapshots import run_to_end, table_stream
 
 
 def _stream(spark, folder, schema):
@@ -122,3 +122,19 @@ def test_stage_summary_takes_small_files_together(spark, tmp_path):
     run_to_end(SS.start_stage_summary(SS.eventlog_lines_stream(spark, str(tmp_path)), out, f"{tmp_path}/cp"))
     assert [(r.stage_id, r.tasks, r.executor_run_time_ms) for r in SS.current_summary(spark, out).collect()] == [(3, 6, 30)]
     assert spark.read.parquet(out).select("batch").distinct().count() == 1
+
+
+def test_word_counts_take_files_by_size(spark, tmp_path):
+    for line in ["a b", "a", None, "A c", "b", "a"]:
+        spark.createDataFrame([(line,)], "value string").write.mode("append").parquet(f"{tmp_path}/book_lines.parquet")
+    want = {"a": 4, "b": 2, "c": 1}
+
+    def counted(lines, name):
+        out = f"{tmp_path}/{name}"
+        run_to_end(SW.start_word_counts(lines, out, f"{out}_checkpoint"))
+        assert {r.word: r["count"] for r in SW.word_counts(spark, out).collect()} == want
+        return spark.read.parquet(out).select("batch").distinct().count()
+
+    assert counted(SW.book_lines_stream(spark, str(tmp_path)), "together") == 1
+    # A limit below the size of any file still lets one file through at a time.
+    assert counted(table_stream(spark, str(tmp_path), "book_lines", bytes_per_trigger=1), "alone") == 5
