@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.context import bounded_broadcast, qualified
-from quarry.sources.files import read_numbered_lines, write_parquet
+from quarry.sources.files import file_paths, read_numbered_lines, write_parquet
 
 
 def ingest_book_files(spark: SparkSession, folder: str, books: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -16,13 +16,11 @@ def ingest_book_files(spark: SparkSession, folder: str, books: DataFrame) -> tup
     ``folder`` (with a leading '/'). Returns (lines, unmatched), where ``unmatched`` lists
     the files (``file``) that match no book; their lines are not loaded.
     """
-    root = qualified(spark, folder)
-    lines = read_numbered_lines(spark, folder).withColumn(
-        "source_file", F.substring(F.col("file"), len(root) + 1, 1 << 30)
-    )
+    source_file = F.substring(F.col("file"), len(qualified(spark, folder)) + 1, 1 << 30)
+    lines = read_numbered_lines(spark, folder).withColumn("source_file", source_file)
     sources = bounded_broadcast(books.select("book_id", "source_file"))
     matched = lines.join(sources, "source_file").select("book_id", "line_no", "value")
-    files = lines.select("file", "source_file").distinct()
+    files = file_paths(spark, folder).withColumn("source_file", source_file)
     unmatched = files.join(sources, "source_file", "left_anti").select("file")
     return matched, unmatched
 

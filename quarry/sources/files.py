@@ -28,6 +28,13 @@ def _file_path() -> Column:
     return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
+def file_paths(spark: SparkSession, path: str) -> DataFrame:
+    """The files below ``path`` that hold anything, column ``file``, named as the readers of lines name
+    them. Their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(_file_path().alias("file"))
+
+
 def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
     """Text files as a table of lines, column ``value``.
 

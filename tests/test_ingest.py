@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from quarry.context import scratch_dir
+from quarry.plans.ingest import ingest_book_files
 from quarry.sources.files import read_lines, read_numbered_lines
 
 
@@ -36,3 +37,14 @@ def test_read_lines_keeps_blanks(spark):
     folder = scratch_dir(spark, "lines")
     _write_text(spark, f"{folder}/f.txt", " a\t\n\nz \r\n")
     assert [r.value for r in read_lines(spark, folder).collect()] == [" a\t", "", "z "]
+
+
+def test_unmatched_files_are_found_without_reading_lines(spark):
+    folder = scratch_dir(spark, "unmatched")
+    for name in ("a/b 1+2.txt", "a/é%20.txt", "stray + é.txt"):
+        _write_text(spark, f"{folder}/{name}", "x\ny\n")
+    books = spark.createDataFrame([(1, "/a/b 1+2.txt"), (2, "/a/é%20.txt"), (3, "/none.txt")], "book_id long, source_file string")
+    lines, unmatched = ingest_book_files(spark, folder, books)
+    assert sorted(map(tuple, lines.collect())) == [(1, 1, "x"), (1, 2, "y"), (2, 1, "x"), (2, 2, "y")]
+    assert [r.file.rpartition("/")[2] for r in unmatched.collect()] == ["stray + é.txt"]
+    assert "FileScan text" not in unmatched._jdf.queryExecution().executedPlan().toString()
